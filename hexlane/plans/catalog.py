@@ -7,6 +7,8 @@ and returns a DataFrame; nothing is collected. They compose the operators of
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,3 +231,157 @@ def status_verdict(spark: SparkSession, root: str) -> DataFrame:
 
 def gate_boundary(spark: SparkSession, root: str) -> DataFrame:
     return val.gate_boundary(inputs.classified(Tables(spark, root))[0])
+
+
+# ---------------------------------------------------------------------------
+# chart features and spatial checks
+
+from hexlane.operators import approx as apx  # noqa: E402
+from hexlane.operators import raster as ras  # noqa: E402
+from hexlane.operators import spatial as spa  # noqa: E402
+from hexlane.operators import zones as zon  # noqa: E402
+from hexlane.sources import geojson as gj  # noqa: E402
+from hexlane.sources import landing as lnd  # noqa: E402
+
+
+def read_chart_features(spark: SparkSession, root: str) -> DataFrame:
+    return gj.read_chart_features(Tables(spark, root).chart_features)
+
+
+def merge_layers(spark: SparkSession, root: str) -> DataFrame:
+    return gj.merge_layers(read_chart_features(spark, root), ("anchorage", "harbor"))
+
+
+def ports_in_area(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return spa.ports_in_area(gj.read_chart_features(t.chart_features), t.study_areas)
+
+
+def _anchored(t: Tables) -> DataFrame:
+    return spa.anchored_commercial(inputs.classified(t)[0])
+
+
+def _layer_polygons(t: Tables, layer: str) -> DataFrame:
+    return gj.merge_layers(gj.read_chart_features(t.chart_features), (layer,))
+
+
+def cells_in_anchorages(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return spa.cells_in_polygons(_anchored(t), _layer_polygons(t, "anchorage"))
+
+
+def cells_near_harbors(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return spa.cells_near_polygons(_anchored(t), _layer_polygons(t, "harbor"), spa.HARBOR_DISTANCE)
+
+
+def _chart_checks(t: Tables):
+    anchored = _anchored(t)
+    inside = spa.cells_in_polygons(anchored, _layer_polygons(t, "anchorage"))
+    near = spa.cells_near_polygons(anchored, _layer_polygons(t, "harbor"), spa.HARBOR_DISTANCE)
+    return anchored, inside, near
+
+
+def cells_outside_charts(spark: SparkSession, root: str) -> DataFrame:
+    anchored, inside, near = _chart_checks(Tables(spark, root))
+    return spa.cells_outside(anchored, inside, near)
+
+
+def anchorage_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return spa.anchorage_agreement(*_chart_checks(Tables(spark, root)))
+
+
+def residual_clusters(spark: SparkSession, root: str) -> DataFrame:
+    anchored, inside, near = _chart_checks(Tables(spark, root))
+    return spa.residual_clusters(spa.cells_outside(anchored, inside, near), 6)
+
+
+def clip_polygons(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return spa.clip_polygons(_layer_polygons(t, "land"), t.study_areas)
+
+
+def write_geojson_layer(spark: SparkSession, root: str) -> DataFrame:
+    from hexlane.session import new_work_dir
+
+    return gj.write_geojson(clip_polygons(spark, root), new_work_dir(spark, "geojson"))
+
+
+# ---------------------------------------------------------------------------
+# rasters
+
+
+def transit_raster_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ras.raster_quantiles(t.transit_pixels, t.transit_rasters)
+
+
+def clip_raster(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ras.clip_raster(t.transit_pixels, t.transit_rasters, t.study_areas)
+
+
+def sample_raster(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    commercial = inputs.classified(t)[0].where(F.col("stratum") == "commercial")
+    return ras.sample_raster(commercial, t.transit_pixels, t.transit_rasters)
+
+
+def transit_by_label(spark: SparkSession, root: str) -> DataFrame:
+    return ras.transit_by_label(sample_raster(spark, root))
+
+
+def reproject_raster(spark: SparkSession, root: str) -> DataFrame:
+    """Raster 1 resampled onto a 0.005 degree lon/lat grid covering its own extent."""
+    t = Tables(spark, root)
+    ext = ras.lonlat_extent(t.transit_rasters.where(F.col("raster_id") == 1)).first()
+    size = 0.005
+    n_cols = int(math.ceil((ext["east"] - ext["west"]) / size))
+    n_rows = int(math.ceil((ext["north"] - ext["south"]) / size))
+    return ras.reproject_raster(t.transit_pixels, t.transit_rasters, 1, ext["west"], ext["north"], size, n_cols, n_rows)
+
+
+# ---------------------------------------------------------------------------
+# landing files
+
+
+def schema_audit(spark: SparkSession, root: str) -> DataFrame:
+    return lnd.schema_audit(Tables(spark, root).landing_files)
+
+
+def file_integrity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lnd.file_integrity(t.landing_files, t.file_registry)
+
+
+def pending_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Expected ingest work before any run (empty ledger)."""
+    t = Tables(spark, root)
+    return lnd.pending_partitions(t.study_areas, t.study_periods, t.landing_files, None, False)
+
+
+# ---------------------------------------------------------------------------
+# approximate previews and zones
+
+
+def approx_cell_traffic(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return apx.approx_cell_traffic(inputs.indexed(t), t.study_periods)
+
+
+def approx_activity_gates(spark: SparkSession, root: str) -> DataFrame:
+    c, bt = inputs.cells_and_types(Tables(spark, root))
+    return apx.approx_activity_gates(cls.stack_strata(c, cls.commercial_stratum(bt)))
+
+
+def approx_daily_fleet(spark: SparkSession, root: str) -> DataFrame:
+    return apx.approx_daily_fleet(inputs.clean(Tables(spark, root)))
+
+
+def label_zones(spark: SparkSession, root: str) -> DataFrame:
+    return zon.label_zones(inputs.classified(Tables(spark, root))[0])
+
+
+def zone_summary(spark: SparkSession, root: str) -> DataFrame:
+    classified = inputs.classified(Tables(spark, root))[0]
+    return zon.zone_summary(zon.label_zones(classified), classified)

@@ -45,3 +45,37 @@ def gate_boundary(classified: DataFrame, anchor_sog_max: float = ANCHOR_SOG_MAX)
         F.count("*").alias("cells"), F.min("pings").alias("min_pings"), F.max("pings").alias("max_pings"),
         F.round(F.avg("pings"), 0).alias("avg_pings"),
     )
+
+
+def validation_summary(verdict: DataFrame, agreement: DataFrame, transit: DataFrame, classified: DataFrame) -> DataFrame:
+    """One row per area and period combining the status, chart and raster checks.
+
+    Commercial cell counts per active label; the mean anchor share of anchored
+    and of lane cells (anchored cells should be high, lanes low); the share of
+    anchored cells confirmed by a charted anchorage or a nearby harbor; and the
+    median sampled transit count of lane and anchored cells (lanes should be high).
+    """
+    from hexlane.operators.classify import ANCHORED, LANE, MANEUVERING
+
+    c = classified.where(F.col("stratum") == "commercial").groupBy("area", "period").agg(
+        F.count("*").alias("commercial_cells"),
+        F.count_if(F.col("label") == LANE).alias("lane_cells"),
+        F.count_if(F.col("label") == ANCHORED).alias("anchored_cells"),
+        F.count_if(F.col("label") == MANEUVERING).alias("maneuvering_cells"),
+    )
+    v = verdict.groupBy("area", "period").agg(
+        F.max(F.when(F.col("label") == ANCHORED, F.col("mean_anchor_share"))).alias("anchored_mean_anchor_share"),
+        F.max(F.when(F.col("label") == LANE, F.col("mean_anchor_share"))).alias("lane_mean_anchor_share"),
+    )
+    a = agreement.select(
+        "area", "period", "charted_anchorage", "berth_harbor", "neither",
+        F.round(F.try_divide((F.col("charted_anchorage") + F.col("berth_harbor")).cast("double"), F.col("anchored").cast("double")), 3).alias("chart_confirmed_share"),
+    )
+    tr = transit.groupBy("area", "period").agg(
+        F.max(F.when(F.col("label") == LANE, F.col("median_transit"))).alias("lane_median_transit"),
+        F.max(F.when(F.col("label") == ANCHORED, F.col("median_transit"))).alias("anchored_median_transit"),
+    )
+    out = c.join(v, ["area", "period"], "left").join(a, ["area", "period"], "left").join(tr, ["area", "period"], "left")
+    for col in ("charted_anchorage", "berth_harbor", "neither"):
+        out = out.withColumn(col, F.coalesce(F.col(col), F.lit(0)).cast("bigint"))
+    return out

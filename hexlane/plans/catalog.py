@@ -385,3 +385,76 @@ def label_zones(spark: SparkSession, root: str) -> DataFrame:
 def zone_summary(spark: SparkSession, root: str) -> DataFrame:
     classified = inputs.classified(Tables(spark, root))[0]
     return zon.zone_summary(zon.label_zones(classified), classified)
+
+
+# ---------------------------------------------------------------------------
+# jobs that write their outputs (each run uses a fresh folder in the shared work folder)
+
+from hexlane.plans import jobs  # noqa: E402
+
+
+def _fresh_layout(spark: SparkSession, name: str) -> "jobs.Layout":
+    from hexlane.session import new_work_dir
+
+    return jobs.Layout(new_work_dir(spark, name))
+
+
+def ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingest job into a fresh folder and return the clean reports read back."""
+    layout = _fresh_layout(spark, "ingest")
+    jobs.ingest(spark, Tables(spark, root), layout, on_unknown="skip")
+    return jobs.read_clean(spark, layout).select("area", "date", *[c for c, _ in jobs.REPORT_COLUMNS])
+
+
+def ingest_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingest job into a fresh folder and return the run-ledger rows it appended."""
+    layout = _fresh_layout(spark, "ingest")
+    return jobs.ingest(spark, Tables(spark, root), layout, on_unknown="skip")
+
+
+def describe_clean_dataset(spark: SparkSession, root: str) -> DataFrame:
+    layout = _fresh_layout(spark, "ingest")
+    jobs.ingest(spark, Tables(spark, root), layout, on_unknown="skip")
+    return jobs.describe_dataset(spark.read.parquet(layout.clean), ("area", "date"))
+
+
+def grid_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest and grid into a fresh folder; return the all-traffic grid read back."""
+    t = Tables(spark, root)
+    layout = _fresh_layout(spark, "grid")
+    jobs.ingest(spark, t, layout, on_unknown="skip")
+    jobs.grid(spark, t, layout)
+    return jobs.read_grid(spark, layout, "cells").select(
+        "area", "period", "cell", "cell_hex", "vessels", "pings", "median_sog", "avg_sog"
+    )
+
+
+def classify_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    layout = _fresh_layout(spark, "classify")
+    jobs.ingest(spark, t, layout, on_unknown="skip")
+    jobs.grid(spark, t, layout)
+    jobs.classify(spark, t, layout)
+    return jobs.read_classified(spark, layout)
+
+
+def run_all(spark: SparkSession, root: str) -> DataFrame:
+    """The whole pipeline for every area, comparing the first two periods."""
+    t = Tables(spark, root)
+    layout = _fresh_layout(spark, "run")
+    return jobs.run_all(spark, t, layout, period_a=DEFAULT_PERIOD_A, period_b=DEFAULT_PERIOD_B)
+
+
+def validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Status, chart and raster checks of the labels side by side per area and period."""
+    t = Tables(spark, root)
+    classified = inputs.classified(t)[0]
+    shares = val.anchor_share(inputs.in_periods(inputs.indexed(t), t))
+    verdict = val.status_verdict(val.status_crosscheck(classified, shares))
+    anchored = spa.anchored_commercial(classified)
+    inside = spa.cells_in_polygons(anchored, _layer_polygons(t, "anchorage"))
+    near = spa.cells_near_polygons(anchored, _layer_polygons(t, "harbor"), spa.HARBOR_DISTANCE)
+    agreement = spa.anchorage_agreement(anchored, inside, near)
+    commercial = classified.where(F.col("stratum") == "commercial")
+    transit = ras.transit_by_label(ras.sample_raster(commercial, t.transit_pixels, t.transit_rasters))
+    return val.validation_summary(verdict, agreement, transit, classified)

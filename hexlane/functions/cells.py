@@ -8,20 +8,12 @@ NumPy implementation in :mod:`hexlane.functions.h3core`.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import hexlane
-
-# Ship the package with the UDFs so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[hexlane.__name__])
-
 DEFAULT_RESOLUTION = 8
 RES_SHIFT = 52
 DIGIT_BITS = 3

@@ -29,12 +29,25 @@ def metrics() -> list[Column]:
     ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan gave fewer splits.
+
+    A large input already arrives in many splits and is left alone; a small
+    input held in one file or row group would otherwise run the cell indexing
+    in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def index_reports(clean: DataFrame) -> DataFrame:
     """Add the H3 ``cell`` of each clean report at its area's resolution.
 
     ``clean`` must carry a ``resolution`` column (see ``clean_reports``).
     """
-    return clean.withColumn(
+    return spread(clean).withColumn(
         "cell", latlng_to_cell(F.col("latitude"), F.col("longitude"), F.col("resolution"))
     )
 
@@ -63,17 +76,29 @@ def grid_cells_by_hour(indexed: DataFrame, periods: DataFrame) -> DataFrame:
     return g.select(*CELL_KEY, cell_hex(F.col("cell")).alias("cell_hex"), "hour", *METRIC_NAMES)
 
 
-def grid_cells_and_types(indexed: DataFrame, periods: DataFrame, type_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The all-traffic grid and the per-category grid from one scan.
+def grid_sets(indexed: DataFrame, periods: DataFrame, type_codes: DataFrame) -> DataFrame:
+    """The all-traffic and per-category grids as one grouping-sets aggregate.
 
-    Both grids come out of a single grouping-sets aggregate, so the reports
-    are read and indexed once.
+    ``_gid`` is 1 for all-traffic rows (category null) and 0 for per-category rows.
     """
     rows = with_category(with_periods(indexed, periods), type_codes)
     g = rows.groupingSets([list(CELL_KEY), [*CELL_KEY, "category"]], *CELL_KEY, "category").agg(
         *metrics(), F.grouping_id().alias("_gid")
     )
-    g = g.withColumn("cell_hex", cell_hex(F.col("cell")))
+    return g.withColumn("cell_hex", cell_hex(F.col("cell")))
+
+
+def split_grid_sets(g: DataFrame) -> tuple[DataFrame, DataFrame]:
     cells = g.where(F.col("_gid") == 1).select(*CELL_KEY, "cell_hex", *METRIC_NAMES)
     by_type = g.where(F.col("_gid") == 0).select(*CELL_KEY, "cell_hex", "category", *METRIC_NAMES)
     return cells, by_type
+
+
+def grid_cells_and_types(indexed: DataFrame, periods: DataFrame, type_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The all-traffic grid and the per-category grid from one aggregate.
+
+    Callers that read both grids more than once should stage the result of
+    ``grid_sets`` (see ``hexlane.session.stage``) so the reports are read and
+    indexed once.
+    """
+    return split_grid_sets(grid_sets(indexed, periods, type_codes))

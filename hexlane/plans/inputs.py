@@ -9,7 +9,6 @@ from hexlane.operators.classify import classify
 from hexlane.operators.clean import clean_reports
 from hexlane.operators.grid import (
     grid_cells,
-    grid_cells_and_types,
     grid_cells_by_hour,
     grid_cells_by_type,
     index_reports,
@@ -43,7 +42,11 @@ def by_hour(t: Tables) -> DataFrame:
 
 
 def cells_and_types(t: Tables) -> tuple[DataFrame, DataFrame]:
-    return grid_cells_and_types(indexed(t), t.study_periods, t.ship_type_codes)
+    """Both grids, computed once and staged in the shared work folder."""
+    from hexlane.operators.grid import grid_sets, split_grid_sets
+    from hexlane.session import stage
+
+    return split_grid_sets(stage(grid_sets(indexed(t), t.study_periods, t.ship_type_codes), "grids"))
 
 
 def classified(t: Tables) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hexla
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
@@ -60,3 +61,39 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if path.startswith("file:") or "://" not in path:
         os.makedirs(path.replace("file:", ""), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application).
+
+    The package folder is zipped into the shared work folder and added with
+    ``addPyFile``; Python workers then import the same code as the driver.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "pyfiles")
+    local = target.replace("file:", "")
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local, "hexlane"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def stage(df, name: str):
+    """Write ``df`` as a table in a fresh folder of the shared work folder and read it back.
+
+    Used where several parts of one plan consume the same intermediate result:
+    the result is computed once, lineage is cut, and readers get fresh statistics.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -17,6 +17,9 @@ class Tables:
     """Lazily opened tables of one data folder: ``Tables(spark, root).ais_reports``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        from hexlane.session import ship_package
+
+        ship_package(spark)
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}

@@ -36,6 +36,8 @@ def spread(df: DataFrame) -> DataFrame:
     input held in one file or row group would otherwise run the cell indexing
     in a single task.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

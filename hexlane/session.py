@@ -25,6 +25,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hexla
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "65536")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

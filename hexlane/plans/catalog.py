@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexlane.operators import classify as cls
+from hexlane.operators import compare as cmp
+from hexlane.operators import geometry as geo
+from hexlane.operators import layers as lay
+from hexlane.operators import reports as rep
+from hexlane.operators import validation as val
+from hexlane.operators import approx as apx
+from hexlane.operators import raster as ras
+from hexlane.operators import spatial as spa
+from hexlane.operators import zones as zon
+from hexlane.sources import geojson as gj
+from hexlane.sources import landing as lnd
+from hexlane.plans import jobs
 from hexlane.plans import inputs
 from hexlane.sources.tables import Tables
 
@@ -64,11 +76,6 @@ def class_sanity(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # ingest-side reports
 
-from hexlane.operators import compare as cmp  # noqa: E402
-from hexlane.operators import geometry as geo  # noqa: E402
-from hexlane.operators import layers as lay  # noqa: E402
-from hexlane.operators import reports as rep  # noqa: E402
-from hexlane.operators import validation as val  # noqa: E402
 
 
 def ingest_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -236,12 +243,6 @@ def gate_boundary(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # chart features and spatial checks
 
-from hexlane.operators import approx as apx  # noqa: E402
-from hexlane.operators import raster as ras  # noqa: E402
-from hexlane.operators import spatial as spa  # noqa: E402
-from hexlane.operators import zones as zon  # noqa: E402
-from hexlane.sources import geojson as gj  # noqa: E402
-from hexlane.sources import landing as lnd  # noqa: E402
 
 
 def read_chart_features(spark: SparkSession, root: str) -> DataFrame:
@@ -390,7 +391,6 @@ def zone_summary(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # jobs that write their outputs (each run uses a fresh folder in the shared work folder)
 
-from hexlane.plans import jobs  # noqa: E402
 
 
 def _fresh_layout(spark: SparkSession, name: str) -> "jobs.Layout":

@@ -98,8 +98,14 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
 
 
 def _write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Dynamic-overwrite write of the partitions present in ``df``.
+
+    The rebalance hint groups each output partition's rows into few tasks (few
+    files per folder) while adaptive execution still splits a skewed partition,
+    such as an area-day dominated by one station.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *keys).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(path)

@@ -7,6 +7,9 @@ carries its bounding box so spatial joins can prefilter by box.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,13 +27,56 @@ _POLYGON = T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))
 _MULTI = T.ArrayType(_POLYGON)
 
 
+class _Number(str):
+    """A JSON number kept as the text it was written with."""
+
+
+def _dump(v) -> str:
+    """Compact JSON text of a parsed value, numbers written as they were read."""
+    if isinstance(v, _Number):
+        return str(v)
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, str):
+        return json.dumps(v, ensure_ascii=False)
+    if isinstance(v, dict):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _dump(x) for k, x in v.items()) + "}"
+    return "[" + ",".join(_dump(x) for x in v) + "]"
+
+
+def properties_map(feature_json: str) -> dict:
+    """Feature properties as key -> JSON text (strings unquoted, numbers as written, null as None)."""
+    doc = json.loads(feature_json, parse_float=_Number, parse_int=_Number)
+    props = doc.get("properties") if isinstance(doc, dict) else None
+    if not isinstance(props, dict):
+        return {}
+    out = {}
+    for k, v in props.items():
+        if v is None:
+            out[k] = None
+        elif isinstance(v, str) and not isinstance(v, _Number):
+            out[k] = v
+        else:
+            out[k] = _dump(v)
+    return out
+
+
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def _properties(feature_json: pd.Series) -> pd.Series:
+    from hexlane.sources.geojson import properties_map
+
+    return pd.Series([properties_map(t) if t is not None else {} for t in feature_json])
+
+
 def _rings(polygon: Column) -> Column:
     return F.transform(polygon, lambda ring: F.transform(ring, lambda p: F.struct(p[0].alias("lon"), p[1].alias("lat"))))
 
 
 def read_chart_features(features: DataFrame) -> DataFrame:
     """One row per Point feature and per polygon of a (Multi)Polygon feature."""
-    f = features.select("feature_id", "layer", F.from_json("feature_json", _FEATURE).alias("f"))
+    f = features.select("feature_id", "layer", "feature_json", F.from_json("feature_json", _FEATURE).alias("f"))
     gtype = F.col("f.geometry.type")
     coords = F.col("f.geometry.coordinates")
     polys = F.when(gtype == "Polygon", F.array(F.from_json(coords, _POLYGON))).when(
@@ -40,7 +86,7 @@ def read_chart_features(features: DataFrame) -> DataFrame:
         "feature_id", "layer", gtype.alias("gtype"),
         F.when(gtype == "Point", F.from_json(coords, _POINT)).alias("pt"),
         polys.alias("polys"),
-        F.coalesce(F.col("f.properties"), F.create_map().cast("map<string,string>")).alias("properties"),
+        _properties(F.col("feature_json")).alias("properties"),
     ).where(F.col("gtype").isin("Point", "Polygon", "MultiPolygon"))
     points = base.where(F.col("gtype") == "Point").select(
         "feature_id", "layer", F.lit(0).alias("part"), F.lit("Point").alias("geom_type"),

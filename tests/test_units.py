@@ -135,3 +135,11 @@ def test_legacy_text_casts(spark):
     assert r["mmsi"] == 366000001 and r["latitude"] == 27.5 and r["longitude"] == -97.0
     assert r["base_date_time"] == dt.datetime(2025, 3, 1, 10, 11, 12)
     assert np.isnan(r["sog"]) and r["cog"] is None and r["status"] is None and r["heading"] == 511
+
+
+def test_chart_properties_keep_their_json_text():
+    from hexlane.sources.geojson import properties_map
+
+    got = properties_map('{"type":"Feature","properties":{"FID":1,"SHAPE.AREA":22591498.59,"INFORM":null,"OBJNAM":"Anchorage B1","ok":true,"n":{"k":[1,2.50]}},"geometry":null}')
+    assert got == {"FID": "1", "SHAPE.AREA": "22591498.59", "INFORM": None, "OBJNAM": "Anchorage B1", "ok": "true", "n": '{"k":[1,2.50]}'}
+    assert properties_map('{"type":"Feature","properties":null,"geometry":null}') == {}

@@ -17,7 +17,7 @@ raw_all AS (
     SELECT TRY_CAST(MMSI AS BIGINT), TRY_CAST(BaseDateTime AS TIMESTAMP), TRY_CAST(LON AS DOUBLE),
            TRY_CAST(LAT AS DOUBLE), TRY_CAST(SOG AS DOUBLE), TRY_CAST(COG AS DOUBLE), TRY_CAST(Heading AS BIGINT),
            TRY_CAST(VesselType AS BIGINT), TRY_CAST(Status AS BIGINT), TRY_CAST(Length AS BIGINT),
-           TRY_CAST(Width AS BIGINT), TRY_CAST(Draft AS DOUBLE), NULLIF(TRIM(TransceiverClass), ''), file_path
+           TRY_CAST(Width AS BIGINT), TRY_CAST(Draft AS DOUBLE), NULLIF(TransceiverClass, ''), file_path
     FROM ais_reports_legacy
 ),
 raw AS (

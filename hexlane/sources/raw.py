@@ -60,9 +60,9 @@ def file_day(path: Column) -> Column:
 
 def _text_to(col: Column, type_name: str) -> Column:
     """Cast report text: empty or unparsable text becomes null, 'NaN' stays NaN."""
-    s = F.trim(col)
     if type_name == "string":
-        return F.when(s != "", s)
+        return F.when(col != "", col)
+    s = F.trim(col)
     if type_name == "timestamp_ntz":
         return F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz")
     if type_name == "bigint":

@@ -28,6 +28,7 @@ from hexlane.operators.grid import grid_cells_and_types, grid_cells_by_hour, ind
 from hexlane.operators.reports import ingest_funnel
 from hexlane.sources.landing import SchemaError, pending_partitions, schema_audit
 from hexlane.sources.raw import REPORT_COLUMNS, file_day, raw_reports
+from hexlane.session import stage
 from hexlane.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -232,7 +233,8 @@ def grid(
     areas = sorted({r["area"] for r in todo})
     clean = read_clean(spark, layout).where(F.col("area").isin(*areas) & F.col("date").isin(*days))
     dims = F.broadcast(areas_dim(t.study_areas).select("area", "resolution"))
-    indexed = index_reports(clean.join(dims, "area"))
+    # index once: the three grids read the staged rows instead of re-running the H3 UDF
+    indexed = stage(index_reports(clean.join(dims, "area")), "indexed-reports")
     periods_df = t.study_periods
     cells, by_type = grid_cells_and_types(indexed, periods_df, t.ship_type_codes)
     by_hour = grid_cells_by_hour(indexed, periods_df)

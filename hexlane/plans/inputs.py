@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hexlane.operators.classify import classify
 from hexlane.operators.clean import clean_reports
@@ -58,7 +57,3 @@ def in_periods(df: DataFrame, t: Tables) -> DataFrame:
     from hexlane.operators.dims import with_periods
 
     return with_periods(df, t.study_periods)
-
-
-def col_list(df: DataFrame, *names: str):
-    return [F.col(n) for n in names]

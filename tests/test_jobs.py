@@ -15,7 +15,9 @@ def layout(tmp_path):
     return jobs.Layout(str(tmp_path / "run"))
 
 
-def test_ingest_matches_plan_and_rerun_is_noop(spark, sf0001, layout):
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_ingest_matches_plan_and_rerun_is_noop(spark, request, folder, layout):
+    sf0001 = request.getfixturevalue(folder)
     t = Tables(spark, sf0001)
     first = jobs.ingest(spark, t, layout, on_unknown="skip").count()
     assert first > 0

@@ -24,3 +24,11 @@ def test_dimensions_are_broadcast_and_no_cartesian_product(spark, sf001):
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     plan = catalog.top_cells(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_cell_indexing_runs_once_per_grid_query(spark, sf001):
+    for q in (catalog.grid_periods, catalog.grid_cells_by_type, catalog.grid_cells_by_hour):
+        plan = _plan(q(spark, sf001))
+        assert plan.count("ArrowEvalPython") == 1
+        # the period expansion joins after indexing, so a report is indexed once, not once per period
+        assert plan.index("ArrowEvalPython") > plan.index("BroadcastHashJoin")

@@ -64,7 +64,8 @@ def _text_to(col: Column, type_name: str) -> Column:
         return F.when(col != "", col)
     s = F.trim(col)
     if type_name == "timestamp_ntz":
-        return F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz")
+        # straight to wall-clock time, so no session time zone (or its DST gaps) is involved
+        return s.try_cast("timestamp_ntz")
     if type_name == "bigint":
         as_double = s.try_cast("double")
         whole = s.try_cast("bigint")

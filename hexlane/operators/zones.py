@@ -1,12 +1,4 @@
 """Zones: connected sets of neighbouring cells that carry the same active label.
-
-Connected components use the alternating large-star / small-star rounds of
-Kiveris et al. (2014), which turn the neighbour graph into one star per
-component, centred on its smallest cell id, in a logarithmic number of rounds
-in practice, whatever the component's length. Every round is a join and an
-aggregate over edges; each round's edges are written as a table in the
-cluster's shared checkpoint folder and read back, which cuts the lineage and
-gives the planner fresh statistics.
 """
 
 from __future__ import annotations
@@ -16,10 +8,10 @@ from pyspark.sql import functions as F
 
 from hexlane.functions.cells import cell_centre, cell_neighbours
 from hexlane.operators.classify import UNCLASSIFIED
-from hexlane.session import new_work_dir
+from hexlane.operators.components import connected_components
+from hexlane.session import stage
 
 ZONE_KEY = ["area", "period", "stratum", "label"]
-MAX_ROUNDS = 200
 
 
 def _edges(nodes: DataFrame) -> DataFrame:
@@ -28,62 +20,17 @@ def _edges(nodes: DataFrame) -> DataFrame:
     return nb.join(other, [*ZONE_KEY, "nbr"]).select(*ZONE_KEY, F.col("cell").alias("src"), F.col("nbr").alias("dst"))
 
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _both_ways(e: DataFrame) -> DataFrame:
-    return e.select(*ZONE_KEY, "u", "v").unionByName(e.select(*ZONE_KEY, F.col("v").alias("u"), F.col("u").alias("v")))
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest node of u's neighbourhood."""
-    b = _both_ways(e)
-    m = b.groupBy(*ZONE_KEY, "u").agg(F.min("v").alias("mv")).select(*ZONE_KEY, "u", F.least("u", "mv").alias("m"))
-    out = b.join(m, [*ZONE_KEY, "u"]).where(F.col("v") > F.col("u")).select(*ZONE_KEY, F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    b = _both_ways(e).where(F.col("v") < F.col("u"))
-    m = b.groupBy(*ZONE_KEY, "u").agg(F.min("v").alias("m"))
-    out = b.join(m, [*ZONE_KEY, "u"]).select(*ZONE_KEY, F.col("v").alias("u"), F.col("m").alias("v"))
-    out = out.unionByName(m.select(*ZONE_KEY, "u", F.col("m").alias("v")))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge joins a node to a centre that has no smaller neighbour."""
-    b = _both_ways(e)
-    centres = b.groupBy(*ZONE_KEY, "u").agg(F.min("v").alias("mv")).where(F.col("mv") > F.col("u")).select(*ZONE_KEY, F.col("u").alias("c"))
-    lo = e.select(*ZONE_KEY, F.least("u", "v").alias("c"), F.greatest("u", "v").alias("leaf"))
-    bad = lo.join(centres, [*ZONE_KEY, "c"], "left_anti")
-    leaf_is_centre = lo.join(centres.withColumnRenamed("c", "leaf"), [*ZONE_KEY, "leaf"], "left_semi")
-    return bad.limit(1).count() == 0 and leaf_is_centre.limit(1).count() == 0
-
-
 def connected_zones(nodes: DataFrame) -> DataFrame:
     """(ZONE_KEY, cell, zone_id) where zone_id is the smallest cell id of the component."""
-    work = new_work_dir(nodes.sparkSession, "zones")
     e = _edges(nodes).select(*ZONE_KEY, F.col("src").alias("u"), F.col("dst").alias("v"))
-    e = _materialize(e.where(F.col("u") < F.col("v")).distinct(), f"{work}/edges-0")
-    for i in range(1, MAX_ROUNDS + 1):
-        e = _materialize(_large_star(e), f"{work}/large-{i}")
-        e = _materialize(_small_star(e), f"{work}/small-{i}")
-        if _is_star_forest(e):
-            break
-    centre = _both_ways(e).groupBy(*ZONE_KEY, "u").agg(F.min("v").alias("mv"))
-    centre = centre.select(*ZONE_KEY, F.col("u").alias("cell"), F.least("u", "mv").alias("zone_id"))
-    out = nodes.select(*ZONE_KEY, "cell").join(centre, [*ZONE_KEY, "cell"], "left")
+    found = connected_components(e, tuple(ZONE_KEY)).withColumnsRenamed({"node": "cell", "component": "zone_id"})
+    out = nodes.select(*ZONE_KEY, "cell").join(found, [*ZONE_KEY, "cell"], "left")
     return out.select(*ZONE_KEY, "cell", F.coalesce(F.col("zone_id"), F.col("cell")).alias("zone_id"))
 
 
 def label_zones(classified: DataFrame) -> DataFrame:
     """Each active cell with its zone: smallest member id, member count and summed pings."""
-    work = new_work_dir(classified.sparkSession, "zone-nodes")
-    nodes = _materialize(classified.where(F.col("label") != UNCLASSIFIED).select(*ZONE_KEY, "cell", "pings"), work)
+    nodes = stage(classified.where(F.col("label") != UNCLASSIFIED).select(*ZONE_KEY, "cell", "pings"), "zone-nodes")
     z = connected_zones(nodes.select(*ZONE_KEY, "cell"))
     j = z.join(nodes, [*ZONE_KEY, "cell"])
     size = j.groupBy(*ZONE_KEY, "zone_id").agg(F.count("*").alias("zone_cells"), F.sum("pings").alias("zone_pings"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +35,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hexla
     return spark
 
 
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder (``spark.checkpoint.dir``).
 
-    When the setting is absent (a local run) a fresh folder is created and
-    made the context's checkpoint folder, so that later calls agree.
+    A cluster must name it, as executors and the driver do not see each other's
+    disks. Only a local session without the setting gets a temporary folder, which
+    becomes the context's checkpoint folder so that later calls agree.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
@@ -48,20 +55,30 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not _is_local(sc.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="hexlane-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
+_MADE: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared work folder."""
-    import uuid
-
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
 
 
-def ensure_local_dir(path: str) -> None:
-    if path.startswith("file:") or "://" not in path:
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+def release(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` named in this run, once nothing reads it any more."""
+    if path not in _MADE:
+        raise ValueError(f"not a work folder of this run: {path}")
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _MADE.discard(path)
 
 
 _SHIPPED: set[str] = set()
@@ -70,22 +87,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (once per application).
 
-    The package folder is zipped into the shared work folder and added with
-    ``addPyFile``; Python workers then import the same code as the driver.
+    The package is zipped on the driver and handed out by ``addPyFile``, which
+    serves the file to every executor, later ones included.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles")
-    local = target.replace("file:", "")
-    os.makedirs(local, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local, "hexlane"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    package = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="hexlane-pyfiles-")), "hexlane")
+    sc.addPyFile(shutil.make_archive(base, "zip", os.path.dirname(package), os.path.basename(package)))
+    _SHIPPED.add(sc.applicationId)
 
 
 def stage(df, name: str):

@@ -71,7 +71,7 @@ def mark_duplicates(docs: DataFrame, prefix: int = 64) -> DataFrame:
     """
     marked = _refined(docs.select("doc_id", "text"), F.col("text"), prefix)
     marked = stage(marked.select("doc_id", "_company", text_digest(F.col("text")).alias("digest")), "digests")
-    groups = _groups(marked.where("_company")).withColumnRenamed("digest", "_digest")
+    groups = stage(_groups(marked.where("_company")).withColumnRenamed("digest", "_digest"), "duplicate-groups")
     out = marked.join(groups, marked["digest"] == groups["_digest"], "left")
     keep = F.when(F.col("_digest").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return out.select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hexlane.llm.text import uniform
 from hexlane.llm.words import POWERS, Part, parts
-from hexlane.session import ship_package
+from hexlane.session import ship_package, stage
 
 #: Words of a chain; a longer text is several chains.
 CHAIN = 128
@@ -111,6 +111,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Label number and mean word probability of each text; a text without words gets (0, 0.0)."""
+        if not self.labels:
+            return np.zeros(len(texts), int), np.zeros(len(texts))
         total, n = np.zeros((len(texts), len(self.labels))), np.zeros(len(texts))
         for part in parts(texts):
             at = _chains(part.row)
@@ -179,7 +181,7 @@ def fit_language_model(docs: DataFrame, learn: Column, per_language: int = 200,
     language or a letter teach nothing.
     """
     known = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = stage(known.groupBy("lang").agg(F.count("*").alias("n")), "languages")  # so that its size is known
     share = known.join(counts, "lang").where(uniform(seed, F.col("doc_id")) * F.col("n") < per_language)
     rows = share.select("doc_id", "text", "lang").toPandas().sort_values(["doc_id", "text"])
     return fit(rows["text"].tolist(), rows["lang"].tolist())
@@ -188,7 +190,8 @@ def fit_language_model(docs: DataFrame, learn: Column, per_language: int = 200,
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every document; existing columns of these names are replaced.
 
-    A null text and one without any letter are undetermined, with score 0.
+    A null text and one without any letter are undetermined, with score 0; so is every
+    text if the model has learned no language.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hexlane.llm.text import uniform
 from hexlane.llm.words import Part, parts
-from hexlane.session import ship_package
+from hexlane.session import ship_package, stage
 
 PASSAGE_WORDS = 64
 HIDDEN, GATE = 16, 8
@@ -147,7 +147,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, learn: Column, n_docs:
     label as there are, up to half of ``n_docs`` each.
     """
     known = labels.where(learn & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    counts = known.groupBy("quality").agg(F.count("*").alias("n"))
+    counts = stage(known.groupBy("quality").agg(F.count("*").alias("n")), "label-counts")  # so that its size is known
     drawn = known.join(counts, "quality").where(uniform(seed, F.col("doc_id")) * F.col("n") < n_docs / 2)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).join(F.broadcast(drawn), "doc_id")
     rows = rows.select("doc_id", "text", "quality").toPandas().sort_values(["doc_id", "quality"])

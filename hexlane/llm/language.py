@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -197,11 +196,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ship_package(spark)
     held = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        best, score = held.value.predict(pa.array(texts, pa.binary()))
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        best, score = held.value.predict(texts)
         names = held.value.labels or [UNDETERMINED]
-        return pd.DataFrame({"lang": [names[i] for i in best], "score": score})
+        return pa.StructArray.from_arrays([pa.array([names[i] for i in best], pa.string()), pa.array(score)], ["lang", "score"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     marked = docs.withColumn("_found", predict(F.col("text").cast("binary")))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,8 +159,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     ship_package(spark)
     held = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(held.value.predict(pa.array(texts, pa.binary())))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(held.value.predict(texts))
 
     return docs.withColumn("score", score(F.col("text").cast("binary")))

@@ -12,7 +12,7 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Bytes of text that are looked at together; a longer text is cut at white space.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 
 
 @dataclass

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hexlane.operators.classify import GATE_KEY, PINGS_QUANTILE, VESSELS_QUANTILE
 from hexlane.operators.dims import with_periods
 
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.03
 QUANTILE_ACCURACY = 10_000
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexlane.operators.dims import any_box_filter, any_period_filter, areas_dim, in_box
+from hexlane.operators.dims import areas_dim, envelope_filter, in_box, in_period_days
 from hexlane.sources.raw import REPORT_NAMES
 
 MMSI_MIN, MMSI_MAX = 100_000_000, 999_999_999
@@ -22,22 +22,16 @@ def is_valid(df_or_cols=None) -> Column:
     )
 
 
-def in_period_days(raw: DataFrame, periods: DataFrame) -> DataFrame:
-    """Raw rows whose file day lies in some study period."""
-    return raw.where(any_period_filter(F.col("date"), periods))
-
-
 def assign_areas(raw: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per raw row and study area whose closed box holds the point.
 
-    Overlapping areas duplicate a row. The areas table is broadcast (its size is
-    checked) and the union of the boxes is also applied as a literal filter so
-    that Parquet statistics can skip row groups far from every area.
+    Overlapping areas duplicate a row. The box around all areas is also applied as
+    a literal filter, so that Parquet statistics can skip row groups far from them.
     """
     dim = areas_dim(areas)
     lon, lat = F.col("longitude"), F.col("latitude")
-    pre = raw.where(any_box_filter(lon, lat, dim))
-    a = F.broadcast(dim.alias("a"))
+    pre = raw.where(envelope_filter(lon, lat, dim))
+    a = dim.alias("a")
     return pre.join(a, in_box(lon, lat, {k: F.col(f"a.{k}") for k in ("min_lon", "min_lat", "max_lon", "max_lat")}))
 
 

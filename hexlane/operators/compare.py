@@ -33,11 +33,11 @@ def _pair_labels(classified: DataFrame, period_a: str, period_b: str) -> DataFra
 def label_stability(classified: DataFrame, period_a: str, period_b: str) -> DataFrame:
     """Jaccard overlap of each label's cell set between two periods, per area and stratum."""
     p = _pair_labels(classified, period_a, period_b)
-    labels = classified.select("label").distinct()
-    x = p.crossJoin(F.broadcast(labels))
+    own = F.array_distinct(F.array_compact(F.array("label_a", "label_b")))
+    x = p.withColumn("label", F.explode(own))
     in_a = F.coalesce(F.col("label_a") == F.col("label"), F.lit(False))
     in_b = F.coalesce(F.col("label_b") == F.col("label"), F.lit(False))
-    g = x.where(in_a | in_b).groupBy("area", "stratum", "label").agg(
+    g = x.groupBy("area", "stratum", "label").agg(
         F.count_if(in_a).alias("cells_a"), F.count_if(in_b).alias("cells_b"),
         F.count_if(in_a & in_b).alias("both"), F.count("*").alias("_either"),
     )

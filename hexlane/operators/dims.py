@@ -1,8 +1,6 @@
 """Study areas, study periods and the ship type lookup as small dimension tables.
 
-Dimension tables are tiny and fixed in size (a handful of areas and periods,
-61 type codes), so they are broadcast. Their size is checked before a
-broadcast or before their rows are turned into literal scan filters.
+Joins with them carry no broadcast hint: Spark broadcasts a table that is small.
 """
 
 from __future__ import annotations
@@ -12,21 +10,6 @@ from pyspark.sql import functions as F
 
 from hexlane.functions.cells import DEFAULT_RESOLUTION
 
-MAX_DIMENSION_ROWS = 10_000
-
-
-class DimensionTooLarge(ValueError):
-    pass
-
-
-def bounded_rows(df: DataFrame, limit: int = MAX_DIMENSION_ROWS) -> list:
-    """Rows of a dimension table, refusing tables above ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise DimensionTooLarge(f"dimension table has more than {limit} rows")
-    return rows
-
-
 def areas_dim(areas: DataFrame) -> DataFrame:
     """Study areas with the effective grid resolution (default 8)."""
     return areas.select(
@@ -44,13 +27,10 @@ def in_box(lon: Column, lat: Column, box) -> Column:
     return lon.between(box["min_lon"], box["max_lon"]) & lat.between(box["min_lat"], box["max_lat"])
 
 
-def any_box_filter(lon: Column, lat: Column, areas: DataFrame) -> Column:
-    """Literal OR of all area boxes, so the scan can skip row groups outside them."""
-    rows = bounded_rows(areas.select("min_lon", "min_lat", "max_lon", "max_lat"))
-    cond = F.lit(False)
-    for r in rows:
-        cond = cond | in_box(lon, lat, r)
-    return cond
+def envelope_filter(lon: Column, lat: Column, areas: DataFrame) -> Column:
+    """Whether a point lies in the box around all areas, as literals that reach the scan."""
+    box = areas.agg(*[f(c).alias(c) for f, c in ((F.min, "min_lon"), (F.min, "min_lat"), (F.max, "max_lon"), (F.max, "max_lat"))]).first()
+    return in_box(lon, lat, {k: F.lit(v) for k, v in box.asDict().items()})
 
 
 def period_calendar(periods: DataFrame) -> DataFrame:
@@ -66,13 +46,9 @@ def period_days(periods: DataFrame) -> DataFrame:
     return period_calendar(periods).groupBy("date").agg(F.count("*").alias("n_periods"))
 
 
-def any_period_filter(date: Column, periods: DataFrame) -> Column:
-    """Literal OR of the period ranges (dates fixed at planning time)."""
-    rows = bounded_rows(periods.select("start_date", "end_date"))
-    cond = F.lit(False)
-    for r in rows:
-        cond = cond | date.between(F.lit(r["start_date"]), F.lit(r["end_date"]))
-    return cond
+def in_period_days(dated: DataFrame, periods: DataFrame) -> DataFrame:
+    """Rows whose ``date`` lies in some study period."""
+    return dated.join(period_calendar(periods).select("date"), "date", "left_semi")
 
 
 def with_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
@@ -82,7 +58,7 @@ def with_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
     broadcast hash join on ``date`` rather than a nested-loop range join.
     """
     cal = period_calendar(periods)
-    return df.join(F.broadcast(cal), "date")
+    return df.join(cal, "date")
 
 
 CATEGORY_FALLBACK = (
@@ -115,7 +91,7 @@ def with_category(df: DataFrame, type_codes: DataFrame, name_unknown: bool = Fal
     lookup = type_codes.select(
         F.col("code").alias("_code"), F.col("label").alias("type_label"), F.col("category").alias("_lookup_category")
     )
-    joined = df.join(F.broadcast(lookup), df["vessel_type"] == lookup["_code"], "left")
+    joined = df.join(lookup, df["vessel_type"] == lookup["_code"], "left")
     fb = fallback_category(F.col("vessel_type"))
     if name_unknown:
         fb = F.when(

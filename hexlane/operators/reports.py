@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hexlane.operators.clean import MMSI_MAX, MMSI_MIN, is_valid
 from hexlane.operators.dims import (
-    any_period_filter,
     areas_dim,
     in_box,
+    in_period_days,
     is_commercial,
     period_days,
     with_category,
@@ -41,7 +41,7 @@ def ingest_funnel(raw: DataFrame, areas: DataFrame, periods: DataFrame, ran_at=N
     Every area gets a row for every file day with raw rows, even with no row in
     its box; ``rows_raw`` repeats across areas.
     """
-    days = raw.where(any_period_filter(F.col("date"), periods))
+    days = in_period_days(raw, periods)
     per_day = days.groupBy("date").agg(F.count("*").alias("rows_raw"))
     dim = areas_dim(areas)
     a = F.broadcast(dim.alias("a"))
@@ -99,12 +99,12 @@ def raw_profile(raw: DataFrame) -> DataFrame:
         F.max("cog").alias("max_cog"),
         F.count_if(F.col("cog").isNull()).alias("null_cog"),
         F.count_if(vt.isNull() | (vt == 0)).alias("no_vtype"),
-        F.count_distinct(vt).alias("cnt_vessel_type"),
+        F.size(F.collect_set(vt)).cast("long").alias("cnt_vessel_type"),
         F.min(vt).alias("min_vtype"),
         F.max(vt).alias("max_vtype"),
         F.count_if(F.col("transceiver") == "B").alias("class_b_pings"),
-        F.count_distinct("transceiver").alias("cnt_transceiver"),
-        F.count_distinct("status").alias("cnt_status"),
+        F.size(F.collect_set("transceiver")).cast("long").alias("cnt_transceiver"),
+        F.size(F.collect_set("status")).cast("long").alias("cnt_status"),
         F.min("status").alias("min_status"),
         F.max("status").alias("max_status"),
     )

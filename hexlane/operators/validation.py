@@ -22,12 +22,11 @@ def anchor_share(indexed_in_periods: DataFrame) -> DataFrame:
 
 
 def status_crosscheck(classified: DataFrame, shares: DataFrame) -> DataFrame:
-    """Commercial cells with their label and anchor share, ordered for reading."""
+    """Commercial cells with their label and anchor share."""
     c = classified.where(F.col("stratum") == "commercial").select(
         "area", "period", "cell", "cell_hex", "label", "vessels", "median_sog"
     )
-    j = c.join(shares.select("area", "period", "cell", "anchor_share"), ["area", "period", "cell"], "left")
-    return j.orderBy(F.col("label").asc_nulls_last(), F.col("anchor_share").desc_nulls_last(), F.col("cell").asc())
+    return c.join(shares.select("area", "period", "cell", "anchor_share"), ["area", "period", "cell"], "left")
 
 
 def status_verdict(crosscheck: DataFrame) -> DataFrame:

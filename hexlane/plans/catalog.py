@@ -227,13 +227,17 @@ def anchor_share(spark: SparkSession, root: str) -> DataFrame:
     return val.anchor_share(inputs.in_periods(inputs.indexed(t), t))
 
 
+def _crosschecked(spark: SparkSession, root: str) -> DataFrame:
+    return val.status_crosscheck(inputs.classified(Tables(spark, root))[0], anchor_share(spark, root))
+
+
 def status_crosscheck(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return val.status_crosscheck(inputs.classified(t)[0], anchor_share(spark, root))
+    """Labels beside anchor shares, ordered for reading."""
+    return _crosschecked(spark, root).orderBy(F.col("label").asc_nulls_last(), F.col("anchor_share").desc_nulls_last(), "cell")
 
 
 def status_verdict(spark: SparkSession, root: str) -> DataFrame:
-    return val.status_verdict(status_crosscheck(spark, root))
+    return val.status_verdict(_crosschecked(spark, root))
 
 
 def gate_boundary(spark: SparkSession, root: str) -> DataFrame:
@@ -409,7 +413,20 @@ def ingest_job(spark: SparkSession, root: str) -> DataFrame:
 def ingest_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest job into a fresh folder and return the run-ledger rows it appended."""
     layout = _fresh_layout(spark, "ingest")
-    return jobs.ingest(spark, Tables(spark, root), layout, on_unknown="skip")
+    return jobs.ingest(spark, Tables(spark, root), layout, on_unknown="skip").where("rows_raw > 0")
+
+
+def class_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Append the class counts to a ledger in a fresh folder and return its rows."""
+    layout = _fresh_layout(spark, "classes")
+    class_counts(spark, root).write.mode("append").parquet(layout.class_ledger)
+    return spark.read.schema(jobs.CLASS_LEDGER_SCHEMA).parquet(layout.class_ledger)
+
+
+def registry_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the updated hash registry into a fresh folder; return how each file compares with the old one."""
+    jobs.write_registry(Tables(spark, root), _fresh_layout(spark, "registry"))
+    return file_integrity(spark, root)
 
 
 def describe_clean_dataset(spark: SparkSession, root: str) -> DataFrame:

@@ -5,14 +5,16 @@ partition overwrite, and a stage skips the partitions that are already done
 (the run ledger for ingest, the written area-period partitions for grid and
 classify) unless forced. A job stopped part-way is simply run again: finished
 partitions are skipped and unfinished ones are rewritten whole, so nothing is
-duplicated. Work lists (area-days, area-periods) are small and bounded by the
-dimension tables; the data itself never passes through the driver.
+duplicated. An area-period counts as gridded once all three grids hold it, and as
+classified once the class ledger does, which is written last. Work lists
+(area-days, area-periods) are tables like any other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +25,16 @@ from hexlane.operators import classify as cls
 from hexlane.operators import compare as cmp
 from hexlane.operators import layers as lay
 from hexlane.operators.clean import clean_reports
-from hexlane.operators.dims import areas_dim, bounded_rows, period_calendar
+from hexlane.operators.dims import areas_dim, period_calendar
 from hexlane.operators.grid import grid_cells_and_types, grid_cells_by_hour, index_reports
 from hexlane.operators.reports import ingest_funnel
-from hexlane.sources.landing import SchemaError, pending_partitions, schema_audit
+from hexlane.sources.landing import SchemaError, registry_lines, schema_audit
 from hexlane.sources.raw import REPORT_COLUMNS, file_day, raw_reports
 from hexlane.session import stage
 from hexlane.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-MAX_WORK_ITEMS = 1_000_000
-
 _TYPES = {
     "bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
     "timestamp_ntz": T.TimestampNTZType(),
@@ -44,6 +44,14 @@ CLEAN_SCHEMA = T.StructType(
     + [T.StructField("area", T.StringType()), T.StructField("date", T.DateType())]
 )
 RUN_LEDGER_SCHEMA = "ran_at timestamp, area string, date date, rows_raw bigint, rows_bbox bigint, rows_clean bigint, output string"
+_CELL = "cell bigint, cell_hex string, "
+_METRICS = "vessels bigint, pings bigint, median_sog double, avg_sog double, "
+_AREA_PERIOD = "area string, period string"
+GRID_SCHEMAS = {
+    "cells": _CELL + _METRICS + _AREA_PERIOD,
+    "cells_by_type": _CELL + "category string, " + _METRICS + _AREA_PERIOD,
+    "cells_by_hour": _CELL + "hour bigint, " + _METRICS + _AREA_PERIOD,
+}
 CLASS_LEDGER_SCHEMA = (
     "ran_at timestamp, area string, period string, stratum string, label string, cells bigint, "
     "vessels_gate double, pings_gate double"
@@ -74,6 +82,10 @@ class Layout:
     def grid(self, name: str) -> str:
         return self.path("grid", name)
 
+    @property
+    def registry(self) -> str:
+        return self.path("file_registry")
+
     @property
     def classified(self) -> str:
         return self.path("cells_classified")
@@ -148,44 +160,57 @@ def ingest(
     ``as_of`` limits the landing files to those that had arrived by then;
     ``days`` limits the work to those file days. With ``on_unknown='raise'``
     a pending day whose landing file has an unknown header fails the job
-    before anything is written; with ``'skip'`` such days are left pending.
+    before anything is written; with ``'skip'`` only that file is left out.
     Returns the ledger rows appended by this run.
     """
     areas = _areas(t, area)
-    landing = _landing(t, as_of)
-    ledger = _read_or_none(spark, layout.run_ledger, RUN_LEDGER_SCHEMA)
-    work = pending_partitions(areas, t.study_periods, landing, ledger, force).where(F.col("status") == "pending")
+    wanted = areas_dim(areas).select("area").join(period_calendar(t.study_periods).select("date").distinct(), how="cross")
     if days is not None:
-        work = work.where(F.col("date").isin(*days))
-    work_rows = bounded_rows(work.select("area", "date"), MAX_WORK_ITEMS)
-    if not work_rows:
+        wanted = wanted.where(F.col("date").isin(*days))
+    ledger = _read_or_none(spark, layout.run_ledger, RUN_LEDGER_SCHEMA)
+    if ledger is not None and not force:
+        wanted = wanted.join(ledger.select("area", "date"), ["area", "date"], "left_anti")
+    wanted = stage(wanted, "wanted-days")
+
+    files = stage(schema_audit(_landing(t, as_of)).withColumn("date", file_day(F.col("file_path"))), "file-audit")
+    unknown = files.where("kind = 'unknown'").join(wanted, "date", "left_semi")
+    for r in unknown.toLocalIterator():
+        about = f"{r['file_path']}: missing {list(r['missing'])}, unexpected {list(r['unexpected'])}"
+        if on_unknown == "raise":
+            raise SchemaError(f"unknown header layout: {about}")
+        log.warning("leaving out a file of unknown header layout: %s", about)
+    good = files.where("kind <> 'unknown'")
+    work = stage(wanted.join(good, "date", "left_semi").select("area", "date"), "work-days")
+    if work.isEmpty():
         return spark.createDataFrame([], RUN_LEDGER_SCHEMA)
-    work_days = sorted({r["date"] for r in work_rows})
 
-    audit = schema_audit(landing).withColumn("date", file_day(F.col("file_path")))
-    bad = bounded_rows(audit.where((F.col("kind") == "unknown") & F.col("date").isin(*work_days)).select("file_path", "date", "missing", "unexpected"), MAX_WORK_ITEMS)
-    if bad:
-        if on_unknown == "raise":
-            detail = "; ".join(f"{r['file_path']}: missing {list(r['missing'])}, unexpected {list(r['unexpected'])}" for r in bad)
-            raise SchemaError(f"unknown header layout: {detail}")
-        skip = {r["date"] for r in bad}
-        log.warning("skipping %d day(s) with unknown header layout", len(skip))
-        work_rows = [r for r in work_rows if r["date"] not in skip]
-        work_days = [d for d in work_days if d not in skip]
-        if not work_rows:
-            return spark.createDataFrame([], RUN_LEDGER_SCHEMA)
-
-    work_df = spark.createDataFrame([(r["area"], r["date"]) for r in work_rows], "area string, date date")
-    files = F.broadcast(landing.select("file_path"))
-    raw = raw_reports(t.ais_reports, t.ais_reports_legacy).where(F.col("date").isin(*work_days))
-    raw = raw.join(files, "file_path", "left_semi")
-    clean = clean_reports(raw, areas, t.study_periods).join(F.broadcast(work_df), ["area", "date"], "left_semi")
+    written = read_clean(spark, layout).select("area", "date").distinct() if _exists(spark, layout.clean) else None
+    raw = raw_reports(t.ais_reports, t.ais_reports_legacy).join(work, "date", "left_semi").join(good, "file_path", "left_semi")
+    clean = clean_reports(raw, areas, t.study_periods).join(work, ["area", "date"], "left_semi")
+    ran_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    funnel = ingest_funnel(raw, areas, t.study_periods, ran_at=ran_at, output_root=layout.clean)
+    funnel = stage(work.join(funnel, ["area", "date"], "left").select(
+        F.coalesce("ran_at", F.lit(ran_at).cast("timestamp")).alias("ran_at"), "area", "date",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_raw", "rows_bbox", "rows_clean")], "output"), "funnel")
+    emptied = None if written is None else stage(written.join(funnel.where("rows_clean = 0"), ["area", "date"], "left_semi"), "emptied-days")
     _write_partitions(clean, layout.clean, ["area", "date"])
-
-    funnel = ingest_funnel(raw, areas, t.study_periods, ran_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), output_root=layout.clean)
-    funnel = funnel.join(F.broadcast(work_df), ["area", "date"], "left_semi")
+    if emptied is not None:
+        _empty_partitions(spark, emptied, layout.clean)
     funnel.write.mode("append").parquet(layout.run_ledger)
-    return spark.read.schema(RUN_LEDGER_SCHEMA).parquet(layout.run_ledger).join(F.broadcast(work_df), ["area", "date"], "left_semi")
+    return funnel
+
+
+def _empty_partitions(spark: SparkSession, partitions: DataFrame, path: str) -> None:
+    """Overwrite area-day partitions that no longer have rows, which a dynamic overwrite leaves as they were."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    nothing = spark.createDataFrame([], T.StructType([f for f in CLEAN_SCHEMA if f.name not in ("area", "date")]))
+    for r in partitions.toLocalIterator():
+        nothing.write.mode("overwrite").parquet(f"{path}/area={escape(r['area'])}/date={r['date']}")
+
+
+def write_registry(t: Tables, layout: Layout) -> None:
+    """Write the updated hash registry: a 'path sha256' line for each landing file, sorted by path."""
+    registry_lines(t.landing_files).write.mode("overwrite").text(layout.registry)
 
 
 # ---------------------------------------------------------------------------
@@ -199,19 +224,12 @@ def _area_periods(t: Tables, area: str | None, periods: list[str] | None) -> Dat
     return ap
 
 
-def _done_partitions(spark: SparkSession, path: str) -> DataFrame | None:
-    df = _read_or_none(spark, path)
-    if df is None:
-        return None
-    return df.select(F.col("area").cast("string"), F.col("period").cast("string")).distinct()
-
-
-def _todo(spark: SparkSession, t: Tables, out_path: str, area, periods, force) -> list:
+def _todo(spark: SparkSession, t: Tables, done: list[DataFrame | None], area, periods, force) -> DataFrame:
+    """Area-periods that are not in every table of ``done``; all of them when forced."""
     ap = _area_periods(t, area, periods)
-    done = None if force else _done_partitions(spark, out_path)
-    if done is not None:
-        ap = ap.join(done, ["area", "period"], "left_anti")
-    return bounded_rows(ap, MAX_WORK_ITEMS)
+    if not force and all(d is not None for d in done):
+        ap = ap.join(reduce(lambda a, b: a.join(b, ["area", "period"], "left_semi"), done), ["area", "period"], "left_anti")
+    return stage(ap, "area-periods")
 
 
 def grid(
@@ -224,29 +242,25 @@ def grid(
     periods: list[str] | None = None,
 ) -> list:
     """Write the three grids for area-periods not yet written (or all, when forced)."""
-    todo = _todo(spark, t, layout.grid("cells"), area, periods, force)
-    if not todo or not _exists(spark, layout.clean):
+    done = [_read_or_none(spark, layout.grid(name), schema) for name, schema in GRID_SCHEMAS.items()]
+    work = _todo(spark, t, done, area, periods, force)
+    if work.isEmpty() or not _exists(spark, layout.clean):
         return []
-    work = spark.createDataFrame([(r["area"], r["period"]) for r in todo], "area string, period string")
-    cal = period_calendar(t.study_periods).join(F.broadcast(work), "period")
-    days = sorted({r["date"] for r in bounded_rows(cal.select("date").distinct(), MAX_WORK_ITEMS)})
-    areas = sorted({r["area"] for r in todo})
-    clean = read_clean(spark, layout).where(F.col("area").isin(*areas) & F.col("date").isin(*days))
-    dims = F.broadcast(areas_dim(t.study_areas).select("area", "resolution"))
+    days = period_calendar(t.study_periods).join(work, "period").select("area", "date")
+    clean = read_clean(spark, layout).join(days, ["area", "date"], "left_semi")
+    dims = areas_dim(t.study_areas).select("area", "resolution")
     # index once: the three grids read the staged rows instead of re-running the H3 UDF
     indexed = stage(index_reports(clean.join(dims, "area")), "indexed-reports")
     periods_df = t.study_periods
     cells, by_type = grid_cells_and_types(indexed, periods_df, t.ship_type_codes)
     by_hour = grid_cells_by_hour(indexed, periods_df)
-    keep = F.broadcast(work)
     for name, df in (("cells", cells), ("cells_by_type", by_type), ("cells_by_hour", by_hour)):
-        _write_partitions(df.join(keep, ["area", "period"], "left_semi"), layout.grid(name), ["area", "period"])
-    return todo
+        _write_partitions(df.join(work, ["area", "period"], "left_semi"), layout.grid(name), ["area", "period"])
+    return work.collect()
 
 
 def read_grid(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    df = spark.read.parquet(layout.grid(name))
-    return df.withColumn("area", F.col("area").cast("string")).withColumn("period", F.col("period").cast("string"))
+    return spark.read.schema(GRID_SCHEMAS[name]).parquet(layout.grid(name))
 
 
 def classify(
@@ -261,13 +275,10 @@ def classify(
     """Label the gridded area-periods not yet classified; append the class ledger."""
     if not _exists(spark, layout.grid("cells")):
         return []
-    todo = _todo(spark, t, layout.classified, area, periods, force)
-    gridded = _done_partitions(spark, layout.grid("cells"))
-    todo_df = spark.createDataFrame([(r["area"], r["period"]) for r in todo], "area string, period string")
-    todo = bounded_rows(todo_df.join(gridded, ["area", "period"]), MAX_WORK_ITEMS)
-    if not todo:
+    todo = _todo(spark, t, [_read_or_none(spark, layout.class_ledger, CLASS_LEDGER_SCHEMA)], area, periods, force)
+    work = stage(todo.join(read_grid(spark, layout, "cells"), ["area", "period"], "left_semi"), "area-periods")
+    if work.isEmpty():
         return []
-    work = F.broadcast(spark.createDataFrame([(r["area"], r["period"]) for r in todo], "area string, period string"))
     cells = read_grid(spark, layout, "cells").join(work, ["area", "period"], "left_semi")
     by_type = read_grid(spark, layout, "cells_by_type").join(work, ["area", "period"], "left_semi")
     classified, gates = cls.classify(cells, by_type)
@@ -276,16 +287,14 @@ def classify(
     written = read_classified(spark, layout).join(work, ["area", "period"], "left_semi")
     ledger = cls.class_counts(written, gates, ran_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     ledger.write.mode("append").parquet(layout.class_ledger)
-    for r in bounded_rows(cls.class_sanity(written).where("out_of_band"), MAX_WORK_ITEMS):
+    for r in cls.class_sanity(written).where("out_of_band").toLocalIterator():
         log.warning("class size out of band: %s %s %s %s has %d cells", r["area"], r["period"], r["stratum"], r["label"], r["cells"])
-    return todo
+    return work.collect()
 
 
 def read_classified(spark: SparkSession, layout: Layout) -> DataFrame:
-    df = spark.read.parquet(layout.classified)
-    return df.select(
-        F.col("area").cast("string"), F.col("period").cast("string"),
-        "stratum", "cell", "cell_hex", "vessels", "pings", "median_sog", "avg_sog", "label",
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(layout.classified).select(
+        "area", "period", "stratum", "cell", "cell_hex", "vessels", "pings", "median_sog", "avg_sog", "label",
     )
 
 
@@ -319,16 +328,23 @@ def run_all(
     if area is not None:
         classified = classified.where(F.col("area") == area)
         cells = cells.where(F.col("area") == area)
-    diff = cmp.temporal_diff(cells, period_a, period_b)
-    diff.write.mode("overwrite").parquet(layout.layer("temporal_diff"))
-    diff = spark.read.parquet(layout.layer("temporal_diff"))
-    lay.layer_classification(classified).write.mode("overwrite").parquet(layout.layer("classification"))
-    lay.layer_density(classified, cells).write.mode("overwrite").parquet(layout.layer("density"))
-    lay.layer_speed(cells).write.mode("overwrite").parquet(layout.layer("speed"))
-    lay.layer_diff(diff).write.mode("overwrite").parquet(layout.layer("diff"))
+    write_layers(layout, classified, cells, period_a, period_b)
     return classified
 
 
+def write_layers(layout: Layout, classified: DataFrame, cells: DataFrame, period_a: str, period_b: str) -> None:
+    """Write the period difference and the map layers, replacing only the areas they hold."""
+    diff = stage(cmp.temporal_diff(cells, period_a, period_b), "temporal-diff")
+    for name, df in {
+        "temporal_diff": diff,
+        "classification": lay.layer_classification(classified),
+        "density": lay.layer_density(classified, cells),
+        "speed": lay.layer_speed(cells),
+        "diff": lay.layer_diff(diff),
+    }.items():
+        _write_partitions(df, layout.layer(name), ["area"])
+
+
 CLASSIFIED_SCHEMA = (
     "area string, period string, stratum string, cell bigint, cell_hex string, vessels bigint, pings bigint, "
     "median_sog double, avg_sog double, label string"
@@ -351,14 +367,15 @@ def refresh_late_files(
     re-gridded and re-classified; everything else keeps its partitions.
     """
     late = t.landing_files.where(F.col("arrived_at") > F.lit(cutoff).cast("timestamp_ntz"))
-    late_days = sorted({r["d"] for r in bounded_rows(late.select(file_day(F.col("file_path")).alias("d")).distinct(), MAX_WORK_ITEMS) if r["d"] is not None})
+    late_days = [r["d"] for r in late.select(file_day(F.col("file_path")).alias("d")).distinct().toLocalIterator() if r["d"] is not None]
     if late_days:
         ingest(spark, t, layout, force=True, days=late_days, on_unknown="skip")
         cal = period_calendar(t.study_periods).where(F.col("date").isin(*late_days))
-        touched = sorted({r["period"] for r in bounded_rows(cal.select("period").distinct(), MAX_WORK_ITEMS)})
+        touched = [r["period"] for r in cal.select("period").distinct().toLocalIterator()]
         if touched:
             grid(spark, t, layout, force=True, periods=touched)
             classify(spark, t, layout, force=True, periods=touched)
+            write_layers(layout, read_classified(spark, layout), read_grid(spark, layout, "cells"), period_a, period_b)
     return read_classified(spark, layout)
 
 

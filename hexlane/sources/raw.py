@@ -54,8 +54,8 @@ FILE_DAY_PATTERN = r"ais-(\d{4}-\d{2}-\d{2})"
 
 
 def file_day(path: Column) -> Column:
-    """The day named in a landing file path (``.../ais-YYYY-MM-DD[...].csv.zst``)."""
-    return F.to_date(F.regexp_extract(path, FILE_DAY_PATTERN, 1))
+    """The day named in a landing file path (``.../ais-YYYY-MM-DD[...].csv.zst``), null if none is."""
+    return F.regexp_extract(path, FILE_DAY_PATTERN, 1).try_cast("date")
 
 
 def _text_to(col: Column, type_name: str) -> Column:

@@ -384,6 +384,13 @@ def _build_tables():
     rot = np.mod(np.rint(ang / (math.pi / 3.0)).astype(np.int64), 6)
     is_home = (grid[:, 0] == home_face[bc]) & (norm == home_ijk[bc]).all(axis=1)
     rot = np.where(is_home, 0, rot)
+    # a pentagon lacks one of six sectors, so the face beyond the gap is turned once less, or once more
+    for pent, (a, b) in PENTAGON_CW_FACES.items():
+        own = bc == pent
+        if a < 0:
+            rot = np.where(own & (rot > 3), rot - 1, rot)
+        else:
+            rot = np.where(own & (rot == 0) & ((grid[:, 0] == a) | (grid[:, 0] == b)), 1, rot)
     fijk_bc = bc.reshape(20, 3, 3, 3)
     fijk_rot = rot.reshape(20, 3, 3, 3)
 
@@ -651,7 +658,7 @@ VERTS_CIII = np.array([[5, 4, 0], [1, 5, 0], [0, 5, 4], [0, 1, 5], [4, 0, 5], [5
 
 
 def cell_to_boundary(h):
-    """Boundary vertices of hexagon cells as (n, 6) lat and lng arrays in degrees.
+    """Boundary vertices of cells as (n, 6) lat and lng arrays in degrees; a pentagon's last vertex is repeated.
 
     The vertices follow H3's counter-clockwise order starting from the i axis.
     Cells whose edges cross an icosahedron edge at an odd resolution would need
@@ -665,10 +672,16 @@ def cell_to_boundary(h):
     lats = np.empty((len(face), 6))
     lngs = np.empty((len(face), 6))
     zeros = np.zeros(len(face), dtype=bool)
+    pent = IS_PENTAGON[get_base_cell(h)] & (_leading_nonzero_digit(np.asarray(h, dtype=np.int64)) == CENTER_DIGIT)
     for v in range(6):
-        verts = np.where(cls3[:, None], VERTS_CIII[v], VERTS_CII[v])
+        at = np.where(pent, min(v, 4), v)
+        verts = np.where(cls3[:, None], VERTS_CIII[at], VERTS_CII[at])
         vc = _normalize(c + verts)
-        vf, vc, _ = _adjust_overage(face, vc, adj_res, zeros, True)
+        vf, vc, code = _adjust_overage(face, vc, adj_res, zeros, True)
+        for _ in range(2):  # a pentagon's vertices may lie two faces on
+            nf, nc, again = _adjust_overage(vf, vc, adj_res, zeros, True)
+            on = pent & (code == 2)
+            vf, vc, code = np.where(on, nf, vf), np.where(on[:, None], nc, vc), np.where(on, again, code)
         x, y = _ijk_to_hex2d(vc)
         la, ln = _hex2d_to_geo(x, y, vf, adj_res, True)
         lats[:, v] = np.degrees(la)

@@ -116,3 +116,35 @@ def class_sanity(classified: DataFrame, band: tuple[int, int] = CLASS_BAND) -> D
         ((F.col("cells") < lo) | (F.col("cells") > hi)).alias("out_of_band"),
         F.coalesce(F.col("commercial_active"), F.lit(0)).cast("bigint").alias("commercial_active"),
     )
+
+
+SWEEP_LEVELS = (0.80, 0.85, 0.90, 0.95, 0.99)
+
+
+def gate_sweep(strata: DataFrame, levels: tuple[float, ...] = SWEEP_LEVELS, band: tuple[int, int] = CLASS_BAND) -> DataFrame:
+    """How many cells each active label gets as both gates move, and how far they are those of the shipped level.
+
+    One row per area, period, stratum, level and active label, labels without cells
+    included. ``jaccard`` compares the label's cells with those at the shipped level.
+    """
+    every = sorted({*levels, VESSELS_QUANTILE})
+    at = F.array(*[F.lit(q) for q in every])
+    gates = strata.groupBy(*GATE_KEY).agg(
+        F.percentile(F.col("vessels").cast("double"), at).alias("v"), F.percentile(F.col("pings").cast("double"), at).alias("p"))
+    # gates are integers or lie between two; rounding takes away the error of the level's binary form
+    gates = gates.select(*GATE_KEY, F.posexplode(F.arrays_zip("v", "p")).alias("i", "g")).select(
+        *GATE_KEY, F.element_at(at, F.col("i") + 1).alias("level"), F.round("g.v", 6).alias("vessels_gate"), F.round("g.p", 6).alias("pings_gate"))
+    shipped = gates.where(F.col("level") == VESSELS_QUANTILE).select(*GATE_KEY, F.struct("vessels_gate", "pings_gate").alias("_shipped"))
+    labelled = strata.join(shipped, list(GATE_KEY)).select(
+        *GATE_KEY, "median_sog", "vessels", "pings", F.col("_shipped.vessels_gate"), F.col("_shipped.pings_gate"))
+    labelled = labelled.withColumn("_usual", label_expr()).drop("vessels_gate", "pings_gate").join(gates, list(GATE_KEY)).withColumn("_label", label_expr())
+    label = F.explode(F.array(*[F.lit(x) for x in ACTIVE_LABELS])).alias("label")
+    key = [*GATE_KEY, "level", "label"]
+    own = F.explode(F.array_distinct(F.array("_label", "_usual"))).alias("label")
+    counts = labelled.select(*GATE_KEY, "level", own, "_label", "_usual").groupBy(*key).agg(
+        F.count_if(F.col("_label") == F.col("label")).alias("cells"),
+        (F.count_if((F.col("_label") == F.col("label")) & (F.col("_usual") == F.col("label"))) / F.count("*")).alias("jaccard"))
+    frame = gates.where(F.col("level").isin(*levels)).select("*", label)
+    cells = F.coalesce("cells", F.lit(0)).cast("bigint")
+    return frame.join(counts, key, "left").select(
+        *key, "vessels_gate", "pings_gate", cells.alias("cells"), ((cells < band[0]) | (cells > band[1])).alias("out_of_band"), "jaccard")

@@ -16,6 +16,7 @@ from hexlane.operators import classify as cls
 from hexlane.operators import compare as cmp
 from hexlane.operators import geometry as geo
 from hexlane.operators import layers as lay
+from hexlane.operators import movement as mov
 from hexlane.operators import reports as rep
 from hexlane.operators import validation as val
 from hexlane.operators import approx as apx
@@ -26,6 +27,7 @@ from hexlane.sources import geojson as gj
 from hexlane.sources import landing as lnd
 from hexlane.plans import jobs
 from hexlane.plans import inputs
+from hexlane.session import stage
 from hexlane.sources.tables import Tables
 
 DEFAULT_PERIOD_A = "mar_2025"
@@ -429,6 +431,23 @@ def registry_job(spark: SparkSession, root: str) -> DataFrame:
     return file_integrity(spark, root)
 
 
+def add_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled cells of newly declared areas anywhere on the globe."""
+    t = Tables(spark, root)
+    return jobs.add_areas(spark, t, _fresh_layout(spark, "new-areas"), t.new_areas, t.global_reports)
+
+
+def gate_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """How labels shift when the quantile gates move."""
+    cells, by_type = inputs.cells_and_types(Tables(spark, root))
+    return cls.gate_sweep(stage(cls.stack_strata(cells, cls.commercial_stratum(by_type)), "strata"))
+
+
+def position_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Moves no ship can make, over all raw reports."""
+    return mov.position_jumps(inputs.raw(Tables(spark, root)))
+
+
 def describe_clean_dataset(spark: SparkSession, root: str) -> DataFrame:
     layout = _fresh_layout(spark, "ingest")
     jobs.ingest(spark, Tables(spark, root), layout, on_unknown="skip")

@@ -16,6 +16,7 @@ import datetime as dt
 import logging
 from functools import reduce
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from hexlane.operators.clean import clean_reports
 from hexlane.operators.dims import areas_dim, period_calendar
 from hexlane.operators.grid import grid_cells_and_types, grid_cells_by_hour, index_reports
 from hexlane.operators.reports import ingest_funnel
-from hexlane.sources.landing import SchemaError, registry_lines, schema_audit
+from hexlane.sources.landing import CANONICAL, SchemaError, registry_lines, schema_audit
 from hexlane.sources.raw import REPORT_COLUMNS, file_day, raw_reports
 from hexlane.session import stage
 from hexlane.sources.tables import Tables
@@ -379,6 +380,24 @@ def refresh_late_files(
     return read_classified(spark, layout)
 
 
+def add_areas(spark: SparkSession, t: Tables, layout: Layout, areas: DataFrame, reports: DataFrame) -> DataFrame:
+    """Take on new study areas, from raw reports to labels, beside those already done.
+
+    ``reports`` are further reports with the canonical columns, such as those of a
+    worldwide feed; their files need not be in the landing table. Only partitions and
+    ledger rows of the new areas are written. Returns their labelled cells.
+    """
+    files = reports.select("file_path").distinct().withColumn("header", F.lit(",".join(CANONICAL)))
+    more = SimpleNamespace(
+        ais_reports=t.ais_reports.unionByName(reports), ais_reports_legacy=t.ais_reports_legacy, study_areas=areas,
+        study_periods=t.study_periods, ship_type_codes=t.ship_type_codes,
+        landing_files=t.landing_files.select("file_path", "header").unionByName(files))
+    ingest(spark, more, layout, on_unknown="skip")
+    grid(spark, more, layout)
+    classify(spark, more, layout)
+    return read_classified(spark, layout).join(areas.select("area"), "area", "left_semi")
+
+
 def describe_dataset(df: DataFrame, partition_keys: tuple[str, ...]) -> DataFrame:
     """One row per column of a dataset: name, Spark type name, partition flag."""
     rows = [(f.name, f.dataType.simpleString(), f.name in partition_keys) for f in df.schema.fields]

@@ -171,6 +171,26 @@ def category_totals(by_type: DataFrame) -> DataFrame:
     )
 
 
+def pooled_reports(by_type: DataFrame, categorised: DataFrame) -> DataFrame:
+    """Traffic per vessel category at four levels: each area and period, each area, each period, everything.
+
+    ``categorised`` holds the reports behind the grid with area, period, category and
+    mmsi; vessels are counted once per level, never summed over cells.
+    """
+    key = ["area", "period", "category"]
+    vessels = categorised.select(*key, "mmsi").distinct()
+    rows = by_type.select(*key, "pings", "median_sog", F.lit(1).alias("cell_row")).unionByName(vessels, allowMissingColumns=True)
+    pooled = rows.groupingSets([key, ["area", "category"], ["period", "category"], ["category"]], *key).agg(
+        F.count("cell_row").alias("cells"), F.sum("pings").alias("pings"), F.count_distinct("mmsi").alias("vessels"),
+        round_half_up(F.avg("median_sog"), 1).alias("med_sog"))
+    return pooled
+
+
+def pooled_hours(by_hour: DataFrame) -> DataFrame:
+    """Pings and active cells per hour of day over all areas and periods."""
+    return by_hour.groupBy("hour").agg(F.sum("pings").alias("pings"), F.count("*").alias("active_cells"))
+
+
 def diurnal_profile(by_hour: DataFrame) -> DataFrame:
     """Pings and active cells per hour, with the area-period's peak-to-trough ratio."""
     h = by_hour.groupBy("area", "period", "hour").agg(F.sum("pings").alias("pings"), F.count("*").alias("active_cells"))

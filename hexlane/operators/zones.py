@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexlane.functions.cells import cell_centre, cell_neighbours
-from hexlane.operators.classify import UNCLASSIFIED
+from hexlane.operators.classify import ANCHORED, LANE, UNCLASSIFIED
 from hexlane.operators.components import connected_components
 from hexlane.session import stage
 
@@ -51,3 +51,29 @@ def zone_summary(zones: DataFrame, classified: DataFrame) -> DataFrame:
         "area", "period", "stratum", "zone_id", "label", "cells", "pings",
         "max_vessels", "min_lat", "max_lat", "min_lng", "max_lng",
     )
+
+
+def zone_persistence(zones: DataFrame, classified: DataFrame, period_a: str, period_b: str) -> DataFrame:
+    """Lane and anchorage zones of two periods matched by shared cells, and what became of them.
+
+    Zones that share a cell belong together, however long the chain: a group is a
+    component of all cells that lie in one zone in either period. Areas without cells
+    in one of the periods are left out, as nothing can be said about their zones.
+    """
+    both = classified.where(F.col("period").isin(period_a, period_b)).groupBy("area").agg(F.count_distinct("period").alias("n")).where("n = 2")
+    key = ["area", "stratum", "label"]
+    members = stage(
+        zones.where(F.col("label").isin(LANE, ANCHORED) & F.col("period").isin(period_a, period_b)).join(both, "area", "left_semi")
+        .select(*key, "period", "cell", "zone_id"), "zone-members")
+    groups = connected_components(members.select(*key, F.col("cell").alias("u"), F.col("zone_id").alias("v")), tuple(key))
+    zone_in = lambda period: F.max(F.when(F.col("period") == period, F.col("zone_id")))
+    cells = members.groupBy(*key, "cell").agg(zone_in(period_a).alias("a"), zone_in(period_b).alias("b"))
+    cells = cells.join(groups.withColumnRenamed("node", "cell"), [*key, "cell"], "left")
+    out = cells.groupBy(*key, F.coalesce("component", "cell").alias("group_id")).agg(
+        F.sort_array(F.collect_set("a")).alias("zones_a"), F.sort_array(F.collect_set("b")).alias("zones_b"),
+        F.count("a").alias("cells_a"), F.count("b").alias("cells_b"), F.count_if(F.col("a").isNotNull() & F.col("b").isNotNull()).alias("shared_cells"))
+    a, b = F.size("zones_a"), F.size("zones_b")
+    change = (
+        F.when(a == 0, "appeared").when(b == 0, "vanished").when((a == 1) & (b == 1), "persisted")
+        .when(b == 1, "merged").when(a == 1, "split").otherwise("rearranged"))
+    return out.withColumn("change", change)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from hexlane.operators import classify as cls
 from hexlane.operators import compare as cmp
+from hexlane.operators import dims as dim
 from hexlane.operators import geometry as geo
+from hexlane.operators import grid as grd
 from hexlane.operators import layers as lay
 from hexlane.operators import movement as mov
 from hexlane.operators import reports as rep
@@ -22,6 +24,7 @@ from hexlane.operators import validation as val
 from hexlane.operators import approx as apx
 from hexlane.operators import raster as ras
 from hexlane.operators import spatial as spa
+from hexlane.operators import tracks as trk
 from hexlane.operators import zones as zon
 from hexlane.sources import geojson as gj
 from hexlane.sources import landing as lnd
@@ -448,6 +451,45 @@ def position_jumps(spark: SparkSession, root: str) -> DataFrame:
     return mov.position_jumps(inputs.raw(Tables(spark, root)))
 
 
+def pooled_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic pooled over areas and periods; also writes the busiest cells and the hours of day."""
+    t = Tables(spark, root)
+    indexed = stage(inputs.indexed(t), "indexed-reports")
+    cells, by_type = inputs.grids_of(indexed, t)
+    layout = _fresh_layout(spark, "pooled")
+    busiest = cells.orderBy(F.desc("vessels"), "cell", "area", "period").limit(10)
+    busiest.write.parquet(layout.path("busiest_cells"))
+    rep.pooled_hours(grd.grid_cells_by_hour(indexed, t.study_periods)).write.parquet(layout.path("hours"))
+    return rep.pooled_reports(by_type, dim.with_category(inputs.in_periods(indexed, t), t.ship_type_codes))
+
+
+def cell_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Vessel passages per cell, counted from tracks instead of pings."""
+    t = Tables(spark, root)
+    return trk.cell_passages(trk.track_points(inputs.indexed(t), t.study_periods))
+
+
+def vessel_dwell(spark: SparkSession, root: str, stratum: str = "all") -> DataFrame:
+    """Visits of vessels to the anchored zones of one stratum."""
+    t = Tables(spark, root)
+    indexed = stage(inputs.indexed(t), "indexed-reports")
+    classified = cls.classify(*inputs.grids_of(indexed, t))[0]
+    anchored = classified.where((F.col("stratum") == stratum) & (F.col("label") == cls.ANCHORED))
+    return trk.vessel_dwell(trk.track_points(indexed, t.study_periods), zon.label_zones(anchored))
+
+
+def anchorage_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Vessels, arrivals and departures per anchored zone and hour."""
+    return trk.anchorage_occupancy(vessel_dwell(spark, root))
+
+
+def zone_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """What became of lane and anchorage zones from one period to the next."""
+    classified = inputs.classified(Tables(spark, root))[0]
+    compared = classified.where(F.col("period").isin(DEFAULT_PERIOD_A, DEFAULT_PERIOD_B))
+    return zon.zone_persistence(zon.label_zones(compared), compared, DEFAULT_PERIOD_A, DEFAULT_PERIOD_B)
+
+
 def describe_clean_dataset(spark: SparkSession, root: str) -> DataFrame:
     layout = _fresh_layout(spark, "ingest")
     jobs.ingest(spark, Tables(spark, root), layout, on_unknown="skip")

@@ -42,10 +42,15 @@ def by_hour(t: Tables) -> DataFrame:
 
 def cells_and_types(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Both grids, computed once and staged in the shared work folder."""
+    return grids_of(indexed(t), t)
+
+
+def grids_of(reports: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Both grids of indexed reports, staged."""
     from hexlane.operators.grid import grid_sets, split_grid_sets
     from hexlane.session import stage
 
-    return split_grid_sets(stage(grid_sets(indexed(t), t.study_periods, t.ship_type_codes), "grids"))
+    return split_grid_sets(stage(grid_sets(reports, t.study_periods, t.ship_type_codes), "grids"))
 
 
 def classified(t: Tables) -> tuple[DataFrame, DataFrame]:

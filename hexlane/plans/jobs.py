@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from functools import reduce
 from dataclasses import dataclass
 from types import SimpleNamespace
@@ -29,9 +30,10 @@ from hexlane.operators.clean import clean_reports
 from hexlane.operators.dims import areas_dim, period_calendar
 from hexlane.operators.grid import grid_cells_and_types, grid_cells_by_hour, index_reports
 from hexlane.operators.reports import ingest_funnel
+from hexlane.sources import csv_files
 from hexlane.sources.landing import CANONICAL, SchemaError, registry_lines, schema_audit
-from hexlane.sources.raw import REPORT_COLUMNS, file_day, raw_reports
-from hexlane.session import stage
+from hexlane.sources.raw import REPORT_COLUMNS, file_day, raw_reports, with_file_day
+from hexlane.session import new_work_dir, release, stage
 from hexlane.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -155,6 +157,7 @@ def ingest(
     days: list[dt.date] | None = None,
     as_of=None,
     on_unknown: str = "raise",
+    read_files: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Clean the pending area-days, write them, and append their run-ledger rows.
 
@@ -162,6 +165,8 @@ def ingest(
     ``days`` limits the work to those file days. With ``on_unknown='raise'``
     a pending day whose landing file has an unknown header fails the job
     before anything is written; with ``'skip'`` only that file is left out.
+    ``read_files`` turns the pending files (``file_path``, ``kind``) into reports; by
+    default they come from the report tables.
     Returns the ledger rows appended by this run.
     """
     areas = _areas(t, area)
@@ -186,7 +191,11 @@ def ingest(
         return spark.createDataFrame([], RUN_LEDGER_SCHEMA)
 
     written = read_clean(spark, layout).select("area", "date").distinct() if _exists(spark, layout.clean) else None
-    raw = raw_reports(t.ais_reports, t.ais_reports_legacy).join(work, "date", "left_semi").join(good, "file_path", "left_semi")
+    pending = good.join(work, "date", "left_semi")
+    if read_files:
+        raw = with_file_day(read_files(pending))
+    else:
+        raw = raw_reports(t.ais_reports, t.ais_reports_legacy).join(pending, "file_path", "left_semi")
     clean = clean_reports(raw, areas, t.study_periods).join(work, ["area", "date"], "left_semi")
     ran_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     funnel = ingest_funnel(raw, areas, t.study_periods, ran_at=ran_at, output_root=layout.clean)
@@ -201,6 +210,25 @@ def ingest(
     return funnel
 
 
+def ingest_files(spark: SparkSession, folder: str, areas: DataFrame, periods: DataFrame, layout: Layout, **options) -> DataFrame:
+    """Ingest the compressed CSV files of a landing folder, opening only those still to be done.
+
+    Takes the options of ``ingest`` but ``as_of``. Each pending file is decompressed once,
+    into a table that the row counts and the clean reports are then read from.
+    """
+    t = SimpleNamespace(study_areas=areas, study_periods=periods, landing_files=stage(csv_files.landed_files(spark, folder), "landed-files"))
+    parsed = new_work_dir(spark, "parsed-reports")
+
+    def read_once(files: DataFrame) -> DataFrame:
+        csv_files.read_reports(files).write.parquet(parsed)
+        return spark.read.parquet(parsed)
+
+    try:
+        return ingest(spark, t, layout, read_files=read_once, **options)
+    finally:
+        release(spark, parsed)
+
+
 def _empty_partitions(spark: SparkSession, partitions: DataFrame, path: str) -> None:
     """Overwrite area-day partitions that no longer have rows, which a dynamic overwrite leaves as they were."""
     escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName

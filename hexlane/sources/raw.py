@@ -85,8 +85,12 @@ def canonical_reports(df: DataFrame) -> DataFrame:
 
 def legacy_reports(df: DataFrame) -> DataFrame:
     """Rename and cast legacy-layout text rows onto the typed report columns."""
-    cols = [_text_to(F.col(LEGACY_NAMES[n]), t).alias(n) for n, t in REPORT_COLUMNS]
-    return df.select(*cols, F.col("file_path"))
+    return text_reports(df.select(*[F.col(old).alias(n) for n, old in LEGACY_NAMES.items()], "file_path"))
+
+
+def text_reports(df: DataFrame) -> DataFrame:
+    """Cast reports whose values are still text, as read from a file."""
+    return df.select(*[_text_to(F.col(n), t).alias(n) for n, t in REPORT_COLUMNS], "file_path")
 
 
 def raw_reports(reports: DataFrame, legacy: DataFrame | None = None) -> DataFrame:
@@ -94,4 +98,9 @@ def raw_reports(reports: DataFrame, legacy: DataFrame | None = None) -> DataFram
     out = canonical_reports(reports)
     if legacy is not None:
         out = out.unionByName(legacy_reports(legacy))
-    return out.withColumn("date", file_day(F.col("file_path")))
+    return with_file_day(out)
+
+
+def with_file_day(reports: DataFrame) -> DataFrame:
+    """Add the day of each report's file as ``date``."""
+    return reports.withColumn("date", file_day(F.col("file_path")))

@@ -117,21 +117,41 @@ def merge_layers(chart_rows: DataFrame, layers=("anchorage", "harbor")) -> DataF
     return chart_rows.where(F.col("layer").isin(*layers) & (F.col("geom_type") == "Polygon"))
 
 
-def geojson_features(df: DataFrame, rings_col: str = "rings", lon_col: str = "lon", lat_col: str = "lat") -> DataFrame:
-    """One GeoJSON Feature text per row; every other column goes into properties."""
-    if rings_col in df.columns:
-        coords = F.transform(F.col(rings_col), lambda r: F.transform(r, lambda p: F.array(p["lon"], p["lat"])))
-        geom = F.struct(F.lit("Polygon").alias("type"), coords.alias("coordinates"))
-        skip = {rings_col}
-    else:
-        geom = F.struct(F.lit("Point").alias("type"), F.array(F.col(lon_col), F.col(lat_col)).alias("coordinates"))
-        skip = {lon_col, lat_col}
-    props = F.struct(*[F.col(c) for c in df.columns if c not in skip])
-    feature = F.struct(F.lit("Feature").alias("type"), geom.alias("geometry"), props.alias("properties"))
-    return df.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
-
-
-def write_geojson(df: DataFrame, path: str, **kw) -> DataFrame:
+def _closed(ring: Column) -> Column:
+    """A ring whose last point repeats its first, as GeoJSON asks."""
+    return F.when(F.get(ring, F.lit(0)) == F.try_element_at(ring, F.lit(-1)), ring).otherwise(F.concat(ring, F.slice(ring, 1, 1)))
+
+
+def _feature(kind: str, coordinates: Column, columns: list[str]) -> Column:
+    geometry = F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
+    properties = F.struct(*[F.col(c) for c in columns])
+    feature = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"), properties.alias("properties"))
+    return F.to_json(feature, {"ignoreNullFields": "false"})
+
+
+def geojson_features(df: DataFrame) -> DataFrame:
+    """One GeoJSON Feature text per row; every column that is not its geometry goes into properties.
+
+    A row's geometry is its polygon ``rings``, else its outline ``boundary`` (one ring),
+    else the point ``lon``, ``lat``. A table may hold polygons and points together.
+    """
+    pair = lambda p: F.array(p["lon"], p["lat"])
+    rest = lambda *used: [c for c in df.columns if c not in used]
+    feature = None
+    for column, rings in (("rings", F.col("rings")), ("boundary", F.array(_closed(F.col("boundary"))))):
+        if column in df.columns:
+            polygon = _feature("Polygon", F.transform(rings, lambda ring: F.transform(ring, pair)), rest(column))
+            found = F.col(column).isNotNull()
+            feature = F.when(found, polygon) if feature is None else feature.when(found, polygon)
+    if {"lon", "lat"} <= set(df.columns):
+        point = _feature("Point", F.array("lon", "lat"), rest("lon", "lat", "rings", "boundary"))
+        feature = point if feature is None else feature.otherwise(point)
+    if feature is None:
+        raise ValueError("a table needs rings, a boundary, or lon and lat to be written as GeoJSON")
+    return df.select(feature.alias("feature"))
+
+
+def write_geojson(df: DataFrame, path: str) -> DataFrame:
     """Write one Feature per line as text under ``path`` and return the lines read back."""
-    geojson_features(df, **kw).write.mode("errorifexists").text(path)
+    geojson_features(df).write.mode("errorifexists").text(path)
     return df.sparkSession.read.text(path).select(F.col("value").alias("feature"))

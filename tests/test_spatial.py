@@ -1,10 +1,13 @@
 """The tiled cell-polygon joins against an all-pairs brute force, and chart parsing."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hexlane.functions import h3core, planar
+from hexlane.functions.cells import cell_boundary
 from hexlane.operators import spatial as spa
 from hexlane.plans import catalog
 from hexlane.sources import geojson as gj
@@ -67,8 +70,6 @@ def test_clip_polygons_laws(spark, sf001):
 def test_geojson_round_trip(spark, sf001, tmp_path):
     df = catalog.clip_polygons(spark, sf001)
     lines = gj.write_geojson(df, str(tmp_path / "out")).collect()
-    import json
-
     feats = [json.loads(r["feature"]) for r in lines]
     assert len(feats) == df.count()
     src = {(r["area"], r["feature_id"], r["part"]): r for r in df.collect()}
@@ -78,3 +79,21 @@ def test_geojson_round_trip(spark, sf001, tmp_path):
         ring0 = [[p["lon"], p["lat"]] for p in src[k]["rings"][0]]
         assert f["geometry"]["coordinates"][0] == ring0
         assert f["properties"]["clipped_area"] == pytest.approx(src[k]["clipped_area"])
+
+
+def test_geojson_of_map_layer_and_of_points_beside_polygons(spark, sf0001, tmp_path):
+    cells = spark.createDataFrame([(613766443554570239, "a\nb"), (613766432542425087, None)], "cell long, label string")
+    layer = cells.withColumn("boundary", cell_boundary(F.col("cell")))
+    outlines = {r.cell: [[p.lon, p.lat] for p in r.boundary] for r in layer.collect()}
+    lines = [json.loads(r.feature) for r in gj.write_geojson(layer, str(tmp_path / "layer")).collect()]
+    assert {f["properties"]["cell"]: f["geometry"]["coordinates"] for f in lines} == {c: [[*ring, ring[0]]] for c, ring in outlines.items()}
+    assert {f["properties"]["label"] for f in lines} == {"a\nb", None}
+
+    charts = gj.read_chart_features(Tables(spark, sf0001).chart_features)
+    lines = [json.loads(r.feature) for r in gj.write_geojson(charts, str(tmp_path / "charts")).collect()]
+    shapes = lambda r: [[[p.lon, p.lat] for p in ring] for ring in r.rings] if r.rings else [r.lon, r.lat]
+    expected = {(r.feature_id, r.part): (r.geom_type, shapes(r)) for r in charts.collect()}
+    found = {(f["properties"]["feature_id"], f["properties"]["part"]): (f["geometry"]["type"], f["geometry"]["coordinates"]) for f in lines}
+    assert found == expected and len({kind for kind, _ in found.values()}) == 2
+    with pytest.raises(ValueError):
+        gj.geojson_features(cells)

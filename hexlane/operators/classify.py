@@ -2,7 +2,7 @@
 
 Gates are linearly interpolated 0.90 quantiles of vessels and pings over the
 occupied cells of one area, period and stratum; they are aggregated per group
-and joined back as a small broadcast table, never collected to the driver.
+and joined back as a small table, never collected to the driver.
 """
 
 from __future__ import annotations
@@ -70,8 +70,8 @@ def label_expr(anchor_sog_max: float = ANCHOR_SOG_MAX, lane_sog_min: float = LAN
 
 
 def label_cells(strata: DataFrame, gates: DataFrame, anchor_sog_max: float = ANCHOR_SOG_MAX, lane_sog_min: float = LANE_SOG_MIN) -> DataFrame:
-    """Join each stratum cell to its gates (broadcast) and apply the rule."""
-    g = F.broadcast(gates.select(*GATE_KEY, "vessels_gate", "pings_gate"))
+    """Join each stratum cell to its gates and apply the rule."""
+    g = gates.select(*GATE_KEY, "vessels_gate", "pings_gate")
     j = strata.join(g, list(GATE_KEY))
     return j.select(
         "area", "period", "stratum", "cell", "cell_hex", *METRIC_NAMES,
@@ -89,7 +89,7 @@ def classify(cells: DataFrame, by_type: DataFrame, **thresholds) -> tuple[DataFr
 def class_counts(classified: DataFrame, gates: DataFrame, ran_at=None) -> DataFrame:
     """Class ledger rows: cells per area, period, stratum and label, with the gates."""
     counts = classified.groupBy(*GATE_KEY, "label").agg(F.count("*").alias("cells"))
-    j = counts.join(F.broadcast(gates.select(*GATE_KEY, "vessels_gate", "pings_gate")), list(GATE_KEY))
+    j = counts.join(gates.select(*GATE_KEY, "vessels_gate", "pings_gate"), list(GATE_KEY))
     ts = F.current_timestamp() if ran_at is None else F.lit(ran_at).cast("timestamp")
     return j.select(ts.alias("ran_at"), *GATE_KEY, "label", "cells", "vessels_gate", "pings_gate")
 
@@ -102,7 +102,7 @@ def class_sanity(classified: DataFrame, band: tuple[int, int] = CLASS_BAND) -> D
     spark = classified.sparkSession
     labels = spark.createDataFrame([(lab,) for lab in ACTIVE_LABELS], "label string")
     groups = classified.select(*GATE_KEY).distinct()
-    frame = groups.crossJoin(F.broadcast(labels))
+    frame = groups.crossJoin(labels)
     counts = classified.where(F.col("label").isin(*ACTIVE_LABELS)).groupBy(*GATE_KEY, "label").agg(F.count("*").alias("n"))
     j = frame.join(counts, [*GATE_KEY, "label"], "left").withColumn("cells", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     commercial = (

@@ -17,7 +17,7 @@ def temporal_diff(cells: DataFrame, period_a: str, period_b: str) -> DataFrame:
     a = cells.where(F.col("period") == period_a).select("area", "cell", F.col("vessels").alias("vessels_a"))
     b = cells.where(F.col("period") == period_b).select("area", "cell", F.col("vessels").alias("vessels_b"))
     both_areas = a.select("area").distinct().join(b.select("area").distinct(), "area")
-    j = a.join(b, ["area", "cell"], "full").join(F.broadcast(both_areas), "area", "left_semi")
+    j = a.join(b, ["area", "cell"], "full").join(both_areas, "area", "left_semi")
     va = F.coalesce(F.col("vessels_a"), F.lit(0)).cast("bigint")
     vb = F.coalesce(F.col("vessels_b"), F.lit(0)).cast("bigint")
     return j.select("area", "cell", cell_hex(F.col("cell")).alias("cell_hex"), va.alias("vessels_a"), vb.alias("vessels_b"), (va - vb).alias("diff"))

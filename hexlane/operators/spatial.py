@@ -62,20 +62,19 @@ def cell_footprints(cells: DataFrame) -> DataFrame:
 def cell_polygon_pairs(cells: DataFrame, polygons: DataFrame, distance: float = 0.0) -> DataFrame:
     """(cell, feature_id, part) pairs whose shapes lie within ``distance`` (0 = meet)."""
     fp = cell_footprints(cells)
-    fp_t = fp.select("*", F.explode(_tiles(F.col("c_min_lon"), F.col("c_min_lat"), F.col("c_max_lon"), F.col("c_max_lat"), 0.0)).alias("t"))
-    pg = polygons.select(
-        "feature_id", "part", F.col("rings").alias("p_rings"),
-        F.col("min_lon").alias("p_min_lon"), F.col("min_lat").alias("p_min_lat"),
-        F.col("max_lon").alias("p_max_lon"), F.col("max_lat").alias("p_max_lat"),
-    )
-    pg_t = pg.select("*", F.explode(_tiles(F.col("p_min_lon"), F.col("p_min_lat"), F.col("p_max_lon"), F.col("p_max_lat"), distance)).alias("t"))
-    j = fp_t.join(pg_t, ["t"]).where(
+    pg = polygons.select("feature_id", "part", *[F.col(c).alias(f"p_{c}") for c in ("rings", "min_lon", "min_lat", "max_lon", "max_lat")])
+    box = lambda side: [F.col(f"{side}_{c}") for c in ("min_lon", "min_lat", "max_lon", "max_lat")]
+    # only ids and boxes are repeated per tile; shapes join the pairs that are left
+    fp_t = fp.drop("c_rings").withColumn("t", F.explode(_tiles(*box("c"), 0.0)))
+    pg_t = pg.drop("p_rings").withColumn("t", F.explode(_tiles(*box("p"), distance)))
+    near = fp_t.join(pg_t, "t").where(
         (F.col("c_min_lon") <= F.col("p_max_lon") + distance)
         & (F.col("p_min_lon") - distance <= F.col("c_max_lon"))
         & (F.col("c_min_lat") <= F.col("p_max_lat") + distance)
         & (F.col("p_min_lat") - distance <= F.col("c_max_lat"))
     )
-    cand = j.drop("t").dropDuplicates(["cell", "feature_id", "part"])
+    cand = near.select("cell", "feature_id", "part").distinct()
+    cand = cand.join(fp.select("cell", "c_rings"), "cell").join(pg.select("feature_id", "part", "p_rings"), ["feature_id", "part"])
     al, at = _coords(F.col("c_rings"))
     bl, bt = _coords(F.col("p_rings"))
     d = cand.withColumn("_d", _shape_distance(al, at, bl, bt))
@@ -136,7 +135,7 @@ def residual_clusters(outside: DataFrame, parent_res: int = 6) -> DataFrame:
 
 def ports_in_area(chart_rows: DataFrame, areas: DataFrame) -> DataFrame:
     ports = chart_rows.where((F.col("layer") == "port") & (F.col("geom_type") == "Point"))
-    a = F.broadcast(areas_dim(areas).alias("a"))
+    a = areas_dim(areas).alias("a")
     j = ports.join(
         a,
         F.col("lon").between(F.col("a.min_lon"), F.col("a.max_lon")) & F.col("lat").between(F.col("a.min_lat"), F.col("a.max_lat")),
@@ -179,10 +178,10 @@ def _clip(lons: pd.Series, lats: pd.Series, x0: pd.Series, y0: pd.Series, x1: pd
 
 def clip_polygons(polygons: DataFrame, areas: DataFrame) -> DataFrame:
     """Polygons cut to each area's closed box, keeping those that meet it."""
-    a = F.broadcast(areas_dim(areas).select(
+    a = areas_dim(areas).select(
         "area", F.col("min_lon").alias("a_x0"), F.col("min_lat").alias("a_y0"),
         F.col("max_lon").alias("a_x1"), F.col("max_lat").alias("a_y1"),
-    ))
+    )
     j = polygons.join(
         a,
         (F.col("min_lon") <= F.col("a_x1")) & (F.col("max_lon") >= F.col("a_x0"))

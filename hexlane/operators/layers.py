@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hexlane.functions.cells import cell_boundary
 from hexlane.operators.classify import ANCHORED, LANE, MANEUVERING, UNCLASSIFIED
+from hexlane.operators.reports import round_half_up
 
 # Label colours (r, g, b) and the colour of any other label.
 LABEL_COLORS = {
@@ -49,7 +50,7 @@ def layer_classification(classified: DataFrame) -> DataFrame:
     return rows.select(
         "area", "period", "cell", "cell_hex", "label",
         r.alias("color_r"), g.alias("color_g"), b.alias("color_b"),
-        "vessels", "pings", F.round("median_sog", 1).alias("med_sog"),
+        "vessels", "pings", round_half_up(F.col("median_sog"), 1).alias("med_sog"),
         cell_boundary(F.col("cell")).alias("boundary"),
     )
 
@@ -77,7 +78,7 @@ def layer_speed(cells: DataFrame) -> DataFrame:
     t = F.least(F.col("median_sog"), F.lit(SPEED_CAP)) / SPEED_CAP
     r, g, b = ramp(t)
     return rows.select(
-        "area", "period", "cell", "cell_hex", F.round("median_sog", 1).alias("med_sog"),
+        "area", "period", "cell", "cell_hex", round_half_up(F.col("median_sog"), 1).alias("med_sog"),
         r.alias("color_r"), g.alias("color_g"), b.alias("color_b"),
     )
 

@@ -20,8 +20,12 @@ AREA_PERIOD = ["area", "period"]
 
 
 def round_half_up(c: Column, digits: int) -> Column:
-    """Round to ``digits`` decimals, halves away from zero."""
-    return F.round(c, digits)
+    """Round to ``digits`` decimals, halves away from zero.
+
+    The order in which a mean's values are added up changes its last digits; those are
+    rounded off first, so that 1.05 becomes 1.1 in every run.
+    """
+    return F.round(F.round(c, 9), digits)
 
 
 def _fleet_counts() -> list[Column]:

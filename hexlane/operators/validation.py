@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexlane.operators.classify import ANCHOR_SOG_MAX
+from hexlane.operators.reports import round_half_up
 
 AT_REST_STATUS = (1, 5)  # at anchor, moored
 CARGO_TANKER_CODES = (70, 89)
@@ -32,8 +33,8 @@ def status_crosscheck(classified: DataFrame, shares: DataFrame) -> DataFrame:
 def status_verdict(crosscheck: DataFrame) -> DataFrame:
     return crosscheck.groupBy("area", "period", "label").agg(
         F.count("*").alias("cells"),
-        F.round(F.avg("anchor_share"), 3).alias("mean_anchor_share"),
-        F.round(F.median("anchor_share"), 3).alias("median_anchor_share"),
+        round_half_up(F.avg("anchor_share"), 3).alias("mean_anchor_share"),
+        round_half_up(F.median("anchor_share"), 3).alias("median_anchor_share"),
     )
 
 
@@ -42,7 +43,7 @@ def gate_boundary(classified: DataFrame, anchor_sog_max: float = ANCHOR_SOG_MAX)
     rows = classified.where((F.col("stratum") == "commercial") & (F.col("median_sog") < anchor_sog_max))
     return rows.groupBy("area", "period", "label").agg(
         F.count("*").alias("cells"), F.min("pings").alias("min_pings"), F.max("pings").alias("max_pings"),
-        F.round(F.avg("pings"), 0).alias("avg_pings"),
+        round_half_up(F.avg("pings"), 0).alias("avg_pings"),
     )
 
 
@@ -68,7 +69,7 @@ def validation_summary(verdict: DataFrame, agreement: DataFrame, transit: DataFr
     )
     a = agreement.select(
         "area", "period", "charted_anchorage", "berth_harbor", "neither",
-        F.round(F.try_divide((F.col("charted_anchorage") + F.col("berth_harbor")).cast("double"), F.col("anchored").cast("double")), 3).alias("chart_confirmed_share"),
+        round_half_up(F.try_divide((F.col("charted_anchorage") + F.col("berth_harbor")).cast("double"), F.col("anchored").cast("double")), 3).alias("chart_confirmed_share"),
     )
     tr = transit.groupBy("area", "period").agg(
         F.max(F.when(F.col("label") == LANE, F.col("median_transit"))).alias("lane_median_transit"),

@@ -32,7 +32,8 @@ def _category(code, lookup):
     return "Unknown"
 
 
-def brute(root):
+def report_rows(root):
+    """Clean reports in each of their periods, with cell and category."""
     con = duck(root)
     clean = con.sql(R.INGEST_REPORTS_SQL).df()
     areas = con.sql("SELECT area, COALESCE(resolution, 8) AS resolution FROM study_areas").df()
@@ -47,6 +48,11 @@ def brute(root):
         parts.append(clean[m].assign(period=p.period))
     rows = pd.concat(parts, ignore_index=True)
     rows["category"] = [_category(v, lookup) for v in rows["vessel_type"]]
+    return rows
+
+
+def grids(rows):
+    """All-traffic cells, cells by category, and labelled cells of both strata."""
 
     def metrics(keys):
         g = rows.groupby(keys, dropna=False)
@@ -76,7 +82,7 @@ def brute(root):
 @pytest.fixture(scope="module", params=["sf001", "odd"])
 def case(request, spark):
     root = request.getfixturevalue(request.param)
-    return spark, root, brute(root)
+    return spark, root, grids(report_rows(root))
 
 
 def test_grid_cells(case):

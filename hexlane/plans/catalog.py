@@ -190,7 +190,9 @@ def period_label_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def label_by_hour(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return cmp.label_by_hour(inputs.by_hour(t), inputs.classified(t)[0])
+    indexed = stage(inputs.indexed(t), "indexed-reports")
+    classified, _ = cls.classify(*inputs.grids_of(indexed, t))
+    return cmp.label_by_hour(grd.grid_cells_by_hour(indexed, t.study_periods), classified)
 
 
 def label_composition(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +214,7 @@ def layer_density(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     c, bt = inputs.cells_and_types(t)
     classified, _ = cls.classify(c, bt)
-    return lay.layer_density(classified, c)
+    return lay.layer_density(stage(classified, "labels"), c)
 
 
 def layer_speed(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +235,10 @@ def anchor_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _crosschecked(spark: SparkSession, root: str) -> DataFrame:
-    return val.status_crosscheck(inputs.classified(Tables(spark, root))[0], anchor_share(spark, root))
+    t = Tables(spark, root)
+    indexed = stage(inputs.indexed(t), "indexed-reports")
+    classified, _ = cls.classify(*inputs.grids_of(indexed, t))
+    return val.status_crosscheck(classified, val.anchor_share(inputs.in_periods(indexed, t)))
 
 
 def status_crosscheck(spark: SparkSession, root: str) -> DataFrame:
@@ -268,7 +273,7 @@ def ports_in_area(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _anchored(t: Tables) -> DataFrame:
-    return spa.anchored_commercial(inputs.classified(t)[0])
+    return stage(spa.anchored_commercial(inputs.classified(t)[0]), "anchored-cells")
 
 
 def _layer_polygons(t: Tables, layer: str) -> DataFrame:
@@ -393,7 +398,7 @@ def label_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_summary(spark: SparkSession, root: str) -> DataFrame:
-    classified = inputs.classified(Tables(spark, root))[0]
+    classified = stage(inputs.classified(Tables(spark, root))[0], "labels")
     return zon.zone_summary(zon.label_zones(classified), classified)
 
 
@@ -526,8 +531,9 @@ def run_all(spark: SparkSession, root: str) -> DataFrame:
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Status, chart and raster checks of the labels side by side per area and period."""
     t = Tables(spark, root)
-    classified = inputs.classified(t)[0]
-    shares = val.anchor_share(inputs.in_periods(inputs.indexed(t), t))
+    indexed = stage(inputs.indexed(t), "indexed-reports")
+    classified = stage(cls.classify(*inputs.grids_of(indexed, t))[0], "labels")
+    shares = val.anchor_share(inputs.in_periods(indexed, t))
     verdict = val.status_verdict(val.status_crosscheck(classified, shares))
     anchored = spa.anchored_commercial(classified)
     inside = spa.cells_in_polygons(anchored, _layer_polygons(t, "anchorage"))

@@ -35,15 +35,17 @@ SPACING = frozenset("br td th img input".split())  # white space, but no new blo
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr".split())
 
-BOILERPLATE = frozenset("nav header footer aside form menu dialog head".split())
-MAIN = frozenset("article main".split())
-NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+BOILERPLATE = frozenset("nav header footer aside menu dialog head".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NAMED = re.compile(r"\b(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 BOILERPLATE_NAME = re.compile(
-    r"(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(?:ads?|adverts?|advertis\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscri\w*"
+    r"(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(?<!category-)(?<!tag-)(?:ads?|adverts?|advertis\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscri\w*"
     r"|comments?|commentlist|disqus|replies|respond|side-?bar|widget|related|recommend\w*|shar(?:e|ing)|social|menu|nav|navbar|navigation|breadcrumbs?"
     r"|footer|masthead|site-?header|page-?header|top-?bar|log-?in|sign-?up|search|pagination|pager|copyright|complementary|contentinfo|skip-?link)(?![a-z])",
     re.IGNORECASE,
 )
+#: Parts with articles of their own, however long they are.
+COMMENTS_NAME = re.compile(r"(?<![a-z])(?:comments?|commentlist|disqus|replies|respond|related|recommend\w*)(?![a-z])", re.IGNORECASE)
 
 
 @dataclass
@@ -51,14 +53,49 @@ class Block:
     text: str
     parent: int  # number of the element around it
     path: tuple[int, ...]  # of the elements around it, outermost first
-    place: int  # 1 in the main part, -1 in boilerplate, 0 in neither
     linked: int  # characters in links
+    place: int = 0  # 1 in the main part, -1 in boilerplate, 0 in neither
+
+
+def mark_places(found: list[Block], marks: dict[int, tuple[str, str]]) -> None:
+    """Set the blocks' places by the tags and names of the marked elements around them.
+
+    A form or an element with a boilerplate name that holds most of the page, and every
+    article of it, is a wrapper and says nothing. ``main`` counts whatever is around it.
+    """
+    loose = {e for e, (tag, name) in marks.items() if tag == "form" or (name and tag not in BOILERPLATE and not COMMENTS_NAME.search(name))}
+    around = [[e for e in b.path if e in marks] for b in found]
+    if loose:
+        size, articles, total, every = dict.fromkeys(loose, 0), {e: set() for e in loose}, 0, set()
+        for b, path in zip(found, around, strict=True):
+            if any(e not in loose and marks[e][0] not in ("article", "main") or COMMENTS_NAME.search(marks[e][1]) for e in path):
+                continue
+            held = {e for e in path if marks[e][0] in ("article", "main")}
+            total += len(b.text)
+            every |= held
+            for e in loose.intersection(path):
+                size[e] += len(b.text)
+                articles[e] |= held
+        for e in loose:
+            # main around the element is no part outside of it
+            outside = {a for a in every - articles[e] if marks[a][0] == "article"}
+            if not outside and size[e] > total * (0.5 if articles[e] else 0.8):
+                marks[e] = ("article" if marks[e][0] == "article" else "", "")
+    for b, path in zip(found, around, strict=True):
+        for tag, name in (marks[e] for e in path):
+            if tag == "main" or (tag == "article" and b.place >= 0 and not name):
+                b.place = 1
+            elif tag == "article" and b.place >= 0 and not COMMENTS_NAME.search(name):
+                b.place = 0  # tag and name disagree
+            elif name or tag == "form" or (tag in BOILERPLATE and not (tag == "header" and b.place == 1)):
+                b.place = -1
 
 
 def blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page in order; unclosed and stray tags are tolerated."""
     found: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, number, place
+    stack: list[tuple[str, int]] = [("", 0)]  # tag, number
+    marks: dict[int, tuple[str, str]] = {}  # tag and boilerplate name of the elements that tell a place
     words: list[str] = []
     link_chars, in_link, count = 0, False, 0
 
@@ -66,7 +103,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal link_chars
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            found.append(Block(text, stack[-1][1], tuple(x[1] for x in stack), stack[-1][2], min(link_chars, len(text))))
+            found.append(Block(text, stack[-1][1], tuple(x[1] for x in stack), min(link_chars, len(text))))
         words.clear()
         link_chars = 0
 
@@ -100,19 +137,17 @@ def blocks(page: str) -> list[Block]:
         if tag in CLOSED_BY_NEXT and stack[-1][0] == tag:
             stack.pop()
         count += 1
-        above = stack[-1][2]
-        names = " ".join(NAMED.findall(m[4])) if m[4] and tag not in ("html", "body") else ""
-        place = above
-        if tag in MAIN and (above >= 0 or stack[-1][0] == "form"):
-            place = 1
-        if tag in BOILERPLATE and not (tag == "header" and above == 1):
-            place = -1
-        if names and tag not in MAIN - {"article"} and BOILERPLATE_NAME.search(names):
-            place = -1
         if not m[4].endswith("/"):
-            stack.append((tag, count, place))
+            stack.append((tag, count))
+            # a heading's id repeats its words
+            named = NAMED.findall(m[4]) if m[4] and tag not in ("html", "body", "main") else []
+            names = " ".join(value for key, value in named if tag not in HEADINGS or key.lower() != "id")
+            name = names if names and BOILERPLATE_NAME.search(names) else ""
+            if name or tag in BOILERPLATE or tag in ("article", "main", "form"):
+                marks[count] = (tag, name)
     words.append(page[at:])
     close()
+    mark_places(found, marks)
     return found
 
 
@@ -164,8 +199,9 @@ def least_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bool
             near[b][a] += flow
 
 
-#: Costs in thousandths: of leaving a labelled part of the page, and of parting neighbours.
-PLACE_COST, TEXT_COST_LIMIT, NEXT_COST, SIBLING_COST = 6000, 2500, 900, 400
+#: Costs in thousandths: of leaving a marked part of the page, of going against the text, and of parting neighbours.
+#: Text and neighbours together can outweigh the place.
+PLACE_COST, TEXT_COST_LIMIT, NEXT_COST, SIBLING_COST = 4000, 2500, 900, 400
 
 
 def main_text(page: str, weights: np.ndarray) -> str:

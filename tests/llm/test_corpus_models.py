@@ -103,6 +103,28 @@ def test_page_without_marked_parts():
     assert html_text.main_text(page, START) == "\n\n".join([long.strip()] * 2)
 
 
+LONG = ("This is a long paragraph with several clauses, and it goes on for quite some time. " * 4).strip()
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main>{}</main><div class='sidebar'><p>About me.</div></div>",
+    "<div class='content-sidebar-wrap'><article>{}</article></div><div id='comments'><article>" + LONG * 5 + "</article></div>",
+    "<article class='post category-social'>{}</article>",
+    "<form action='/'><div><main>{}</main></div></form>",
+    "<form action='/'><div>{}</div></form>",
+    "<article>{}</article><div class='sidebar'><p>" + LONG * 5 + "</div>",
+])
+def test_wrappers_with_boilerplate_names_keep_the_article(page):
+    body = f"<h1>Title</h1><p>{LONG}<h2 id='social-security'>Social security</h2><p>{LONG}"
+    found = html_text.main_text(f"<nav><a href='/'>Home</a></nav>{page.format(body)}<footer>&copy; 2024</footer>", START)
+    assert found == f"Title\n\n{LONG}\n\nSocial security\n\n{LONG}"
+
+
+def test_text_and_neighbours_outweigh_a_name():
+    page = "<article><p>{0}<p class='notice'>{0}<p>{0}<p class='notice'>Read more</article>".format(LONG)
+    assert html_text.main_text(page, START) == "\n\n".join([LONG] * 3)
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "plain", "<div class=\"x>", "</p></p>", "<a " * 3000, "<p a='\">" * 500, "<script>"])
 def test_broken_pages_end(page):
     assert isinstance(html_text.main_text(page, START), str)

@@ -25,7 +25,8 @@ from hexlane.session import ship_package
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|select|button|svg|iframe|object|canvas|datalist)\b(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+(?<=/)>"  # closed by itself
+    r"|<(script|style|noscript|template|textarea|title|select|button|svg|iframe|object|canvas|datalist)(?=[\s/>])(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,

@@ -125,6 +125,14 @@ def test_text_and_neighbours_outweigh_a_name():
     assert html_text.main_text(page, START) == "\n\n".join([LONG] * 3)
 
 
+@pytest.mark.parametrize("skipped", [
+    "<svg class='x>' viewBox=\"0 0 1 1\"/>", "<svg/>", "<svg-icon name='a'></svg-icon>", "<button-group><button>Go</button></button-group>",
+    "<svg><path d='M0 0'/><text>Drawn</text></svg>", "<SVG\n><title>Drawn</title></SVG >",
+])
+def test_text_goes_on_after_skipped_elements(skipped):
+    assert html_text.main_text(f"<article><p>First.</p>{skipped}<p>Last.</p></article>", START) == "First.\n\nLast."
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "plain", "<div class=\"x>", "</p></p>", "<a " * 3000, "<p a='\">" * 500, "<script>"])
 def test_broken_pages_end(page):
     assert isinstance(html_text.main_text(page, START), str)

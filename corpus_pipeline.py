@@ -13,11 +13,16 @@ from hexlane.llm import exact_dedup, language, mixing, packing, queries, simhash
 from hexlane.session import stage
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be identified."""
+def fill_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without a letter, and give those without a language the one identified.
+
+    Where no document names its language none can be learned; ``lang`` then stays null.
+    """
     model = language.fit_language_model(docs, F.lit(True))
     found = language.identify_languages(docs.select("text", F.struct("*").alias("_row")), model)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("_row.*")
+    identified = F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))
+    filled = F.col("_row").withField("lang", F.coalesce("_row.lang", identified))
+    return found.where(language.has_letter("text")).select(filled.alias("_row")).select("_row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", fill_languages),
     ("exact deduplication", drop_exact_copies),
     ("near deduplication", drop_near_copies),
     ("source mixing", mix_by_weight),

@@ -172,6 +172,11 @@ def fit(texts: list[str], langs: list[str], passes: int = 8, rate: float = 0.15,
     return model
 
 
+def has_letter(text: str) -> Column:
+    """Whether a column's text has a letter; null has none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def fit_language_model(docs: DataFrame, learn: Column, per_language: int = 200, seed: int = 42) -> LanguageModel:
     """Fit on about ``per_language`` documents of each language, of the rows where ``learn`` holds.
 
@@ -179,7 +184,7 @@ def fit_language_model(docs: DataFrame, learn: Column, per_language: int = 200,
     what the driver gets depends on the number of languages only. Rows without a
     language or a letter teach nothing.
     """
-    known = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    known = docs.where(learn & F.col("lang").isNotNull() & has_letter("text"))
     counts = stage(known.groupBy("lang").agg(F.count("*").alias("n")), "languages")  # so that its size is known
     share = known.join(counts, "lang").where(uniform(seed, F.col("doc_id")) * F.col("n") < per_language)
     rows = share.select("doc_id", "text", "lang").toPandas().sort_values(["doc_id", "text"])
@@ -202,7 +207,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = held.value.labels or [UNDETERMINED]
         return pa.StructArray.from_arrays([pa.array([names[i] for i in best], pa.string()), pa.array(score)], ["lang", "score"])
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letter("text")
     marked = docs.withColumn("_found", predict(F.col("text").cast("binary")))
     return marked.withColumns({
         "lang_pred": F.when(lettered, F.col("_found.lang")).otherwise(UNDETERMINED),

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hexlane.llm import html_text, language, quality_model, queries, warc
 from hexlane.llm.words import parts
 from hexlane.session import new_work_dir
@@ -67,6 +68,17 @@ def test_texts_without_letters_are_undetermined(spark):
     assert {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "en"}
 
 
+def test_pipeline_fills_languages_and_keeps_texts_with_letters(spark):
+    texts = {"en": "the cat and the dog", "fr": "le chat et le chien"}
+    rows = [(i, texts[k], k) for i, k in enumerate(["en", "fr"] * 20)] + [(50, texts["fr"], None), (51, texts["en"], None), (52, "1 + 2", "en"), (53, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = corpus_pipeline.fill_languages(spark, docs, "")
+    assert out.columns == docs.columns
+    assert {r.doc_id: r.lang for r in out.collect()} == {i: k for i, _, k in rows[:40]} | {50: "fr", 51: "en"}
+    unnamed = corpus_pipeline.fill_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()
+    assert sorted(r.doc_id for r in unnamed) == [*range(40), 50, 51] and {r.lang for r in unnamed} == {None}
+
+
 def test_quality_of_unseen_documents(spark, sf001):
     out = queries.quality_scores(spark, sf001)
     assert out.where("score BETWEEN 0 AND 1").count() == out.count() == spark.read.parquet(f"{sf001}/documents.parquet").count()

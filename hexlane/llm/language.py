@@ -108,6 +108,17 @@ class LanguageModel:
             scores += self.weights[g]
         return np.add.reduceat(scores, begins, axis=0) + self.weights[word]
 
+    def word_labels(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Text and most probable label number of every word, in order."""
+        rows, labels = [np.zeros(0, int)], [np.zeros(0, int)]
+        for part in parts(texts) if self.labels else ():
+            at = _chains(part.row)
+            real = at >= 0
+            marginal, _ = forward_backward(self.word_scores(part)[at], real, self.moves)
+            rows.append(part.row[at[real]])
+            labels.append(marginal[real].argmax(1))
+        return np.concatenate(rows), np.concatenate(labels)
+
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Label number and mean word probability of each text; a text without words gets (0, 0.0)."""
         if not self.labels:
@@ -213,3 +224,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "lang_pred": F.when(lettered, F.col("_found.lang")).otherwise(UNDETERMINED),
         "score": F.when(lettered, F.col("_found.score")).otherwise(0.0),
     }).drop("_found")
+
+
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``spans`` to every document: its longest runs of words in one language, in order.
+
+    Each has ``first_word`` and ``last_word``, counted from 0, and ``lang``. A text without
+    a letter has no spans, nor has any text if the model has learned no language.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    held = spark.sparkContext.broadcast(model)
+    kind = pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("lang", pa.string())])
+
+    @F.arrow_udf("array<struct<first_word: int, last_word: int, lang: string>>")
+    def spans(texts: pa.Array) -> pa.Array:
+        rows, labels = held.value.word_labels(texts)
+        begins = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]) | (labels[1:] != labels[:-1])][: len(rows)])
+        ends = np.r_[begins[1:], len(rows)][: len(begins)] - 1
+        first = np.searchsorted(rows, rows[begins])  # the text's first word
+        names = pa.array([held.value.labels[i] for i in labels[begins]], pa.string())
+        found = pa.StructArray.from_arrays([pa.array(begins - first, pa.int32()), pa.array(ends - first, pa.int32()), names], fields=list(kind))
+        offsets = np.searchsorted(rows[begins], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
+
+    return docs.withColumn("spans", F.when(has_letter("text"), spans(F.col("text").cast("binary"))).otherwise(F.array()))

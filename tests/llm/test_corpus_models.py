@@ -62,6 +62,20 @@ def test_mixed_words_follow_their_neighbours():
     assert 0.6 < score[0] < 0.85 < score[1] and score[2] == score[3] == 0
 
 
+def test_language_spans_of_mixed_texts(spark):
+    rnd = random.Random(5)
+    speak = lambda ends, n: " ".join(rnd.choice("bdgklmnprt") + rnd.choice("aeiou") + rnd.choice(ends) for _ in range(n))
+    ends = {"aa": ["ng", "ck", "sh"], "bb": ["lló", "rra", "que"]}
+    texts, langs = zip(*[(speak(ends[k], 60), k) for k in ends for _ in range(60)], strict=True)
+    model = language.fit(list(texts), list(langs))
+    mixed = f"{speak(ends['aa'], 150)}\n{speak(ends['bb'], 40)} {speak(ends['aa'], 30)}"
+    docs = spark.createDataFrame([(1, mixed), (2, None), (3, "1 + 2"), (4, speak(ends["bb"], 300)), (5, "")], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in language.language_spans(docs, model).collect()}
+    assert found == {1: [(0, 149, "aa"), (150, 189, "bb"), (190, 219, "aa")], 2: [], 3: [], 4: [(0, 299, "bb")], 5: []}
+    unlearned = language.LanguageModel([], model.weights, model.moves)
+    assert all(r.spans == [] for r in language.language_spans(docs, unlearned).collect())
+
+
 def test_texts_without_letters_are_undetermined(spark):
     model = language.fit(["the cat and the dog", "le chat et le chien"] * 5, ["en", "fr"] * 5)
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "12 + 7!", "c"), (4, "the dog", "d")], "doc_id long, text string, score string")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexlane.llm import exact_dedup, html_text, language, mixing, packing, quality_model, quality_rules, sharding, simhash, warc
-from hexlane.session import new_work_dir
+from hexlane.llm import exact_dedup, html_text, language, mixing, packing, quality_model, quality_rules, sharding, simhash, token_alignment, warc
+from hexlane.session import new_work_dir, stage
 
 #: Weights of the sources in code point order, repeated over them.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -89,3 +91,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near duplicates of each document."""
     return simhash.mark_near_duplicates(_documents(spark, folder), SHINGLE_WORDS, MAX_BITS)
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary meet in each document.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default the one that the
+    environment names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    vocabularies = token_alignment.Vocabularies.load(f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    aligned = token_alignment.align_texts(_documents(spark, folder), vocabularies)
+    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2(F.col("alignment").cast("binary"), 256))
+    held = stage(aligned.withColumn("groups_sha256", digest).drop("alignment"), "alignments")
+    return token_alignment.score_alignments(held)

@@ -57,7 +57,7 @@ def plain_groups(text, first, first_bytes, second, second_bytes):
 
 def test_alignment_of_odd_texts(spark, vocabularies, monkeypatch):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD_TEXTS + ODD_TEXTS[3:6])], "doc_id long, text string, n_a string").repartition(3)
-    tools = token_alignment._tokenizers(vocabularies)
+    tools = token_alignment._tokenizers(vocabularies)[:4]
     groups = {i: plain_groups(t, *tools) for i, t in enumerate(ODD_TEXTS + ODD_TEXTS[3:6])}
     assert not groups[10] and groups[9] and groups[6]  # only the text with the piece mark is changed
     links = {i: Counter((a, b) for x, y in g for a in x for b in y) for i, g in groups.items()}

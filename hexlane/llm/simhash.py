@@ -16,7 +16,7 @@ from itertools import accumulate, combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexlane.operators.components import connected_components
@@ -44,17 +44,22 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
+def text_key() -> Column:
+    """Tells rows with the same doc_id apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, fp): the fingerprint of every whole text as a signed number; a null text counts as empty."""
+    """(doc_id, key, fp): the fingerprint of every whole text as a signed number; a null text counts as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            found = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in batch.column(2)), np.uint64, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))], ["doc_id", "key", "fp"])
 
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(hashed, f"doc_id {kind}, fp long")
+    return docs.select("doc_id", text_key().alias("key"), F.col("text").cast("binary")).mapInArrow(hashed, f"doc_id {kind}, key long, fp long")
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -178,6 +183,22 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return links if large.isEmpty() else links.unionByName(_linked_by_neighbours(large, masks, max_bits))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of all documents; and each distinct one with its group and the group's first document.
+
+    The first document is that with the smallest doc_id, then key; those without an id come last.
+    """
+    hashed = stage(fingerprints(docs, shingle), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("least")
+    distinct = stage(hashed.groupBy("fp").agg(first), "distinct-fingerprints")
+    found = connected_components(near_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    linked = found.join(distinct, "fp")
+    least = linked.groupBy("component").agg(F.min("least").alias("first"))
+    named = linked.join(least, "component").select("fp", "first")
+    alone = distinct.join(found, "fp", "left_anti").select("fp", F.col("least").alias("first"))
+    return hashed, named.unionByName(alone)
+
+
 def mark_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -185,22 +206,18 @@ def mark_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFr
     included; it is null only where all of them are. Texts without words have
     fingerprint 0 and are linked like any other. Repeated rows share a component.
     """
-    hashed = stage(fingerprints(docs, shingle), "fingerprints")
-    distinct = stage(hashed.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    found = connected_components(near_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    linked = found.join(distinct, "fp")
-    least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = linked.join(least, "component").select("fp", "component_id")
-    alone = distinct.join(found, "fp", "left_anti").select("fp", F.col("least").alias("component_id"))
-    return hashed.join(named.unionByName(alone), "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    hashed, groups = _grouped(docs, shingle, max_bits)
+    return hashed.join(groups, "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id; all columns kept.
 
-    Ids should be unique; rows without an id all stay.
+    Rows are told apart by id and text, so an id that several texts share costs none of
+    the others. Only rows that repeat both, which are exact copies, stay together.
     """
-    marked = mark_near_duplicates(docs, shingle, max_bits)
-    gone = stage(marked.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti")
+    hashed, groups = _grouped(docs, shingle, max_bits)
+    other = ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("key") != F.col("first.key"))
+    gone = stage(hashed.join(groups, "fp").where(other).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")), "near-duplicates")
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]) & (text_key() == gone["_key"]), "left_anti")

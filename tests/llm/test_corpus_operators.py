@@ -126,6 +126,16 @@ def test_near_duplicates(docs):
     assert {r.doc_id for r in kept.collect()} == set(component.values()) and set(kept.columns) == set(docs.columns)
 
 
+def test_near_copies_are_told_apart_by_id_and_text(spark):
+    rnd = random.Random(12)
+    words = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(900)]
+    base, near, other, more = " ".join(words[:400]), " ".join([*words[:400], "end"]), " ".join(words[400:700]), " ".join(words[600:])
+    rows = [(1, base), (2, near), (2, other), (None, near + " x"), (None, more), (None, more + " y"), (7, None), (7, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 3).collect()
+    assert (1, base) in kept and (2, other) in kept and (2, near) not in kept
+    assert sum(r.doc_id is None for r in kept) == 1 and sum(r.doc_id == 7 for r in kept) == 2
+
+
 @pytest.mark.parametrize("together", [1 << 14, 4])
 def test_near_links_lose_none(spark, monkeypatch, together):
     """Also where groups are too large to compare in one task."""

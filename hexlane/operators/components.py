@@ -30,14 +30,21 @@ def _small_star(e: DataFrame, within: list[str]) -> DataFrame:
     return moved.unionByName(low.select(*within, "u", F.col("m").alias("v"))).distinct()
 
 
+def edge_state(e: DataFrame, within: list[str]) -> tuple:
+    """Number of distinct edges, and two hashes that tell whether any of them has changed.
+
+    Hashes are combined bit by bit, so no number of edges overflows them.
+    """
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), *within, "u", "v")) for seed in (1, 2)]
+    return tuple(e.agg(F.count("*"), *marks).first())
+
+
 def _write(e: DataFrame, within: list[str], name: str) -> tuple[DataFrame, str, tuple]:
     spark = e.sparkSession
     path = new_work_dir(spark, name)
     e.write.parquet(path)
     out = spark.read.parquet(path)
-    mark = F.xxhash64(*within, "u", "v")
-    state = out.agg(F.count("*"), F.bit_xor(mark), F.sum(F.shiftrightunsigned(mark, 24))).first()
-    return out, path, tuple(state)
+    return out, path, edge_state(out, within)
 
 
 def connected_components(edges: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:

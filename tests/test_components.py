@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from hexlane.operators.components import connected_components
+from hexlane.operators.components import connected_components, edge_state
 
 
 def smallest_reachable(edges):
@@ -48,3 +48,10 @@ def test_random_graphs_side_by_side(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([(1, 1), (None, 2)], "u long, v long")).collect() == []
+
+
+def test_state_of_very_many_edges(spark):
+    edges = spark.range(20_000_000).selectExpr("id AS u", "id + 1 AS v")
+    state = edge_state(edges, [])
+    assert state[0] == 20_000_000
+    assert state != edge_state(edges.selectExpr("u", "IF(u = 7, 3, v) AS v"), [])

@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from hexlane.operators import classify as cls
 from hexlane.operators.movement import position_jumps
@@ -39,6 +40,20 @@ def test_jumps(spark):
     assert all(math.isclose(got[k], expected[k], rel_tol=1e-5) for k in got)
 
 
+def test_jumps_across_a_clock_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        times = [dt.datetime(2025, 3, 9, 1, 30), dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 3, 9, 3, 30), dt.datetime(2025, 3, 11, 4, 0, 30)]
+        rows = [(200000001, t, float(20 * i), 0.0) for i, t in enumerate(times)]
+        found = position_jumps(spark.createDataFrame(rows, "mmsi long, base_date_time timestamp_ntz, longitude double, latitude double"), max_knots=0).collect()
+        knots = {r.to_time: r.speed_knots for r in found}
+        degree = 6371.0088 * math.pi / 180 / 1.852
+        assert [knots[t] * (t - b).total_seconds() / 3600 for b, t in zip(times, times[1:], strict=False)] == [pytest.approx(20 * degree)] * 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_gate_sweep(spark):
     rnd = random.Random(2)
     cells = [("a", "p", "all", i, rnd.randrange(1, 60), rnd.randrange(1, 900), rnd.uniform(0, 12)) for i in range(21)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -52,8 +52,9 @@ COMMENTS_NAME = re.compile(r"(?<![a-z])(?:comments?|commentlist|disqus|replies|r
 @dataclass
 class Block:
     text: str
-    parent: int  # number of the element around it
-    path: tuple[int, ...]  # of the elements around it, outermost first
+    container: int  # number of the element around the one that holds it
+    apart: int  # levels of elements between it and the block before
+    marked: tuple[int, ...]  # elements around it that tell a place, outermost first
     linked: int  # characters in links
     place: int = 0  # 1 in the main part, -1 in boilerplate, 0 in neither
 
@@ -65,7 +66,7 @@ def mark_places(found: list[Block], marks: dict[int, tuple[str, str]]) -> None:
     article of it, is a wrapper and says nothing. ``main`` counts whatever is around it.
     """
     loose = {e for e, (tag, name) in marks.items() if tag == "form" or (name and tag not in BOILERPLATE and not COMMENTS_NAME.search(name))}
-    around = [[e for e in b.path if e in marks] for b in found]
+    around = [b.marked for b in found]
     if loose:
         size, articles, total, every = dict.fromkeys(loose, 0), {e: set() for e in loose}, 0, set()
         for b, path in zip(found, around, strict=True):
@@ -95,16 +96,20 @@ def mark_places(found: list[Block], marks: dict[int, tuple[str, str]]) -> None:
 def blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page in order; unclosed and stray tags are tolerated."""
     found: list[Block] = []
-    stack: list[tuple[str, int]] = [("", 0)]  # tag, number
+    stack: list[tuple[str, int, tuple[int, ...]]] = [("", 0, ())]  # tag, number, marked elements up to here
+    opened: Counter[str] = Counter()
+    shared = depth_before = 1  # of the elements around the block before: how many are still open, and were there
     marks: dict[int, tuple[str, str]] = {}  # tag and boilerplate name of the elements that tell a place
     words: list[str] = []
     link_chars, in_link, count = 0, False, 0
 
     def close() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, shared, depth_before
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            found.append(Block(text, stack[-1][1], tuple(x[1] for x in stack), min(link_chars, len(text))))
+            container = stack[-2][1] if len(stack) > 1 else 0
+            found.append(Block(text, container, max(len(stack), depth_before) - shared, stack[-1][2], min(link_chars, len(text))))
+            shared = depth_before = len(stack)
         words.clear()
         link_chars = 0
 
@@ -129,23 +134,32 @@ def blocks(page: str) -> list[Block]:
         close()
         in_link = False
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag]:
+                ended = ""
+                while ended != tag:
+                    ended = stack.pop()[0]
+                    opened[ended] -= 1
+                shared = min(shared, len(stack))
             continue
         if tag in VOID:
             continue
         if tag in CLOSED_BY_NEXT and stack[-1][0] == tag:
             stack.pop()
+            opened[tag] -= 1
+            shared = min(shared, len(stack))
         count += 1
         if not m[4].endswith("/"):
-            stack.append((tag, count))
+            marked = stack[-1][2]
             # a heading's id repeats its words
             named = NAMED.findall(m[4]) if m[4] and tag not in ("html", "body", "main") else []
             names = " ".join(value for key, value in named if tag not in HEADINGS or key.lower() != "id")
             name = names if names and BOILERPLATE_NAME.search(names) else ""
-            if name or tag in BOILERPLATE or tag in ("article", "main", "form"):
+            # an element inside another of its kind tells nothing new
+            if (name or tag in BOILERPLATE or tag in ("article", "main", "form")) and not (marked and marks[marked[-1]] == (tag, name)):
                 marks[count] = (tag, name)
+                marked = (*marked, count)
+            stack.append((tag, count, marked))
+            opened[tag] += 1
     words.append(page[at:])
     close()
     mark_places(found, marks)
@@ -164,6 +178,10 @@ def text_features(found: list[Block]) -> np.ndarray:
     return np.column_stack([np.ones(len(found)), long, links, np.minimum(stops, 10) / 10, closed, around, middle])
 
 
+#: Of the constant, length, links, sentences, a closed end, the neighbours' length and the middle of the page.
+USUAL_WEIGHTS = np.array([-2.0, 2.0, -3.0, 1.0, 0.5, 1.0, 0.0])
+
+
 def least_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
     """Which nodes a minimum cut leaves with the source.
 
@@ -175,8 +193,21 @@ def least_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bool
         near[a][b] = near[a].get(b, 0) + capacity
         near[b][a] = near[b].get(a, 0) + capacity
     left = list(scores)  # capacity that remains to the node's own terminal
+    # a node whose terminal outweighs all its edges is decided, and so bears on its neighbours
+    decided: dict[int, bool] = {}
+    todo = list(range(len(scores)))
+    while todo:
+        a = todo.pop()
+        if a in decided or abs(left[a]) < sum(near[a].values()):
+            continue
+        decided[a] = left[a] > 0
+        for b, capacity in near[a].items():
+            left[b] += capacity if decided[a] else -capacity
+            del near[b][a]
+            todo.append(b)
+        near[a] = {}
     while True:
-        came = {i: i for i, s in enumerate(left) if s > 0}
+        came = {i: i for i, s in enumerate(left) if s > 0 and i not in decided}
         queue, end = deque(came), -1
         while queue and end < 0:
             a = queue.popleft()
@@ -188,7 +219,7 @@ def least_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bool
                         break
                     queue.append(b)
         if end < 0:
-            return [i in came for i in range(len(scores))]
+            return [decided.get(i, i in came) for i in range(len(scores))]
         path = [end]
         while came[path[-1]] != path[-1]:
             path.append(came[path[-1]])
@@ -215,13 +246,10 @@ def main_text(page: str, weights: np.ndarray) -> str:
     edges, last = [], {}
     for i, b in enumerate(found):
         if i:
-            before = found[i - 1].path
-            shared = next((n for n, (x, y) in enumerate(zip(b.path, before, strict=False)) if x != y), min(len(b.path), len(before)))
-            edges.append((i - 1, i, NEXT_COST // (1 + max(len(b.path), len(before)) - shared)))
-        container = b.path[-2] if len(b.path) > 1 else 0
-        if container in last:
-            edges.append((last[container], i, SIBLING_COST))
-        last[container] = i
+            edges.append((i - 1, i, NEXT_COST // (1 + b.apart)))
+        if b.container in last:
+            edges.append((last[b.container], i, SIBLING_COST))
+        last[b.container] = i
     return "\n\n".join(b.text for b, kept in zip(found, least_cut(scores, edges), strict=True) if kept)
 
 
@@ -229,8 +257,10 @@ def fit_block_classifier(pages: DataFrame, n_pages: int = 400, seed: int = 42) -
     """Weights of the text features, by logistic regression.
 
     Pages that mark their parts (article, nav, footer and so on) give the labels, so that
-    pages without such marks can be judged by their text. About ``n_pages`` pages are
-    drawn by a hash of page_id.
+    pages without such marks can be judged by their text. As those pages may all be laid
+    out alike, the weights are held near the usual ones and keep their signs: long text
+    with few links is never taken for boilerplate. About ``n_pages`` pages are drawn by a
+    hash of page_id.
     """
     total = max(pages.count(), 1)
     drawn = pages.where(uniform(seed, F.col("page_id")) * total < n_pages).select("page_id", "html").toPandas().sort_values(["page_id", "html"])
@@ -242,12 +272,15 @@ def fit_block_classifier(pages: DataFrame, n_pages: int = 400, seed: int = 42) -
             x.append(text_features(found)[place != 0])
             y.append(place[place != 0] > 0)
     x, y = np.concatenate(x), np.concatenate(y).astype(float)
-    weights = np.array([-2.0, 2.0, -3.0, 1.0, 0.5, 1.0, 0.0])  # kept where no page marks its parts
-    if 0 < y.sum() < len(y):
-        for _ in range(30):  # Newton steps with a small ridge towards the start
-            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            weights = weights - np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(7), x.T @ (p - y) + 0.01 * weights)
-    return weights
+    if not 0 < y.sum() < len(y):
+        return USUAL_WEIGHTS  # no page marks its parts
+    weights, hold = USUAL_WEIGHTS, len(y) / 20
+    for _ in range(30):  # Newton steps
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (p - y) + hold * (weights - USUAL_WEIGHTS)
+        weights = weights - np.linalg.solve((x.T * (p * (1 - p))) @ x + hold * np.eye(7), slope)
+    signs = np.sign(USUAL_WEIGHTS)
+    return np.where(signs == 0, weights, signs * np.maximum(signs * weights, np.abs(USUAL_WEIGHTS) / 2))
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:

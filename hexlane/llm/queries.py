@@ -78,9 +78,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, and tell what reading them back finds."""
     path = new_work_dir(spark, "archives")
     warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path, "2025-01-01T00:00:00Z")
-    number = lambda c: F.expr(f"try_cast(substring({c}, {len(warc.RECORD_ID) + 1}) AS long)")
-    return warc.read_archives(spark, path).select(
-        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+    number = lambda c: F.col(c).try_cast("long").alias(c)
+    return warc.read_archives(spark, path).select(number("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

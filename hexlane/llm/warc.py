@@ -14,9 +14,12 @@ import gzip
 import hashlib
 import io
 import re
+import uuid
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,6 @@ from hexlane.session import ship_package, stage
 
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 5_000
-RECORD_ID = "urn:page:"
 
 
 def payload_digest(data: bytes) -> str:
@@ -68,13 +70,16 @@ def _record(kind: str, name: str, block: bytes, **fields: str | int | None) -> b
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block
 
 
-def page_records(page_id: object, url: str | None, html: bytes, first: object, date: str, segment: int, chunk: int) -> Iterator[bytes]:
-    """The records of a page, without the line ends that close them; ``first`` is the page it repeats, if any."""
-    name = f"{RECORD_ID}{'' if page_id is None else page_id}"
-    about = {"WARC_Date": date, "WARC_Target_URI": url, "WARC_Payload_Digest": f"sha1:{payload_digest(html)}", "Content_Type": "application/http;msgtype=response"}
+def page_records(name: str, page_id: object, url: str | None, html: bytes, first: object, first_url: str | None, date: str, segment: int, chunk: int) -> Iterator[bytes]:
+    """The records of a page, without the line ends that close them; ``first`` is the page it repeats, if any.
+
+    ``name`` is the record's own. The page's id stands in a header of its own, as several
+    pages may have the same or none.
+    """
+    about = {"Page_ID": page_id, "WARC_Date": date, "WARC_Target_URI": url, "WARC_Payload_Digest": f"sha1:{payload_digest(html)}", "Content_Type": "application/http;msgtype=response"}
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if first is not None:
-        yield _record("revisit", name, http + b"Content-Length: %d\r\n\r\n" % len(html), **about, WARC_Refers_To=f"<{RECORD_ID}{first}>",
+        yield _record("revisit", name, http + b"Content-Length: %d\r\n\r\n" % len(html), **about, Refers_To_Page_ID=first, WARC_Refers_To_Target_URI=first_url,
                       WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
         return
     block = http + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(html, chunk)
@@ -92,22 +97,26 @@ def write_archives(pages: DataFrame, path: str, date: str, least_revisit: int =
     """Write ``page_id``, ``url`` and ``html`` as gzipped archives; a null html is an empty payload.
 
     Of equal payloads of at least ``least_revisit`` bytes the one with the smallest
-    page_id is stored, the others revisit it. ``page_id`` should be unique; rows without
-    one are always stored.
+    page_id is stored, the others revisit it. Rows that repeat that id too, and rows
+    without one, are stored as well.
     """
     ship_package(pages.sparkSession)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     named = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload).alias("_digest"))
-    shared = named.where(F.octet_length("html") >= least_revisit).groupBy("_digest").agg(F.min("page_id").alias("_first"), F.count("*").alias("_n"))
+    shared = named.where(F.octet_length("html") >= least_revisit).groupBy("_digest").agg(
+        F.min("page_id").alias("_first"), F.min_by("url", "page_id").alias("_first_url"), F.count("*").alias("_n"))
     groups = stage(shared.where("_n > 1").drop("_n"), "payload-groups")
     revisits = F.when(F.col("page_id") > F.col("_first"), F.col("_first")).alias("first")
-    rows = named.join(groups, "_digest", "left").select("page_id", "url", "html", revisits)
+    rows = named.join(groups, "_digest", "left").select("page_id", "url", "html", revisits, "_first_url")
+    crawl = uuid.uuid4()
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        names = (f"urn:uuid:{uuid.uuid5(crawl, f'{task}.{i}')}" for i in count())
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 columns = [c.to_pylist() for c in batch.slice(at, 500).columns]
-                yield pa.RecordBatch.from_pydict({"value": pa.array([r for row in zip(*columns, strict=True) for r in page_records(*row, date, segment, chunk)], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"value": pa.array([r for row in zip(*columns, strict=True) for r in page_records(next(names), *row, date, segment, chunk)], pa.binary())})
 
     lines = rows.mapInArrow(records, "value binary").select(F.col("value").cast("string"))
     lines.write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
@@ -138,7 +147,7 @@ def http_payload(block: bytes) -> tuple[bytes, dict[str, str]]:
     return unchunked(body) if fields.get("transfer-encoding", "").lower() == "chunked" else body, fields
 
 
-FIELDS = "record_id string, record_type string, target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"
+FIELDS = "record_id string, record_type string, page_id string, target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
 
 def _described(head: dict[str, str], block: bytes) -> tuple:
@@ -147,7 +156,7 @@ def _described(head: dict[str, str], block: bytes) -> tuple:
     digest = head.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else payload_digest(payload)
     size = int(http.get("content-length", 0)) if revisit else len(payload)
     bare = lambda k: head[k].strip("<>") if k in head else None
-    return bare("warc-record-id"), head["warc-type"], head.get("warc-target-uri"), bare("warc-refers-to"), size, digest, None if revisit else payload
+    return bare("warc-record-id"), head["warc-type"], head.get("page-id"), head.get("warc-target-uri"), head.get("refers-to-page-id"), size, digest, None if revisit else payload
 
 
 def _batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
@@ -159,6 +168,7 @@ def _batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row for each record of the archives in a folder, segments put together.
 
+    ``page_id`` and ``refers_to`` are the ids of the page and of the one it repeats, as text.
     ``payload`` is the decoded body, null for revisits, whose size and digest are those of
     the full payload they stand for. A record with a missing segment or a wrong total
     length raises an error.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +161,32 @@ def test_text_goes_on_after_skipped_elements(skipped):
     assert html_text.main_text(f"<article><p>First.</p>{skipped}<p>Last.</p></article>", START) == "First.\n\nLast."
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, sf0001):
+    return html_text.fit_block_classifier(spark.read.parquet(f"{sf0001}/pages.parquet"))
+
+
+def test_pages_without_marks_under_fitted_weights(fitted):
+    spoken = "<p>“Will it rain?” she asked."
+    body = f"<h1>A title</h1><p>{LONG}</p><h2>Subhead</h2><p>{LONG}</p>{spoken}<p>{LONG} <a href='/x'>A link</a> {LONG}</p><h2>More</h2><p>{LONG}</p>"
+    links = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(12))
+    found = html_text.main_text(f"<div><ul>{links}</ul></div><div>{body}</div><div><ul>{links}</ul></div><div>&copy; 2024 Some company</div>", fitted)
+    assert found.count(LONG) == 5 and "Subhead" in found and "she asked" in found and "Topic" not in found
+
+
+def test_marked_pages_under_fitted_weights(fitted):
+    assert html_text.main_text(PAGE, fitted) == "Fish & chips\n\nA first paragraph, with bold words <here>.\n\nShort.\n\nLast words of it."
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 50_000 + "<p>Deep.", "<article><p>x" * 20_000, f"<p>{LONG}" * 30_000, f"<div><p>{LONG}</div><div><a href=a>Home</a></div>" * 10_000,
+    "<div>" * 30_000 + "</section>" * 30_000])
+def test_large_pages_take_time_in_proportion(page, fitted):
+    start = time.process_time()
+    html_text.main_text(page, fitted)
+    assert time.process_time() - start < 30
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "plain", "<div class=\"x>", "</p></p>", "<a " * 3000, "<p a='\">" * 500, "<script>"])
 def test_broken_pages_end(page):
     assert isinstance(html_text.main_text(page, START), str)
@@ -181,7 +209,7 @@ def test_archives_round_trip(spark):
     rows = [(i, None if i == 1 else f"http://x/{i}\r\nInjected: 1", p, "extra") for i, p in enumerate(pages)]
     path = new_work_dir(spark, "test-archives")
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, first string").repartition(3), path, "2025-01-01T00:00:00Z")
-    found = {int(r.record_id.removeprefix(warc.RECORD_ID)): r for r in warc.read_archives(spark, path).collect()}
+    found = {int(r.page_id): r for r in warc.read_archives(spark, path).collect()}
     assert sorted(found) == list(range(len(pages)))
     data = [(p or "").encode() for p in pages]
     for i, r in found.items():
@@ -190,7 +218,17 @@ def test_archives_round_trip(spark):
         if first == i:
             assert r.record_type == "response" and bytes(r.payload) == data[i] and r.refers_to is None
         else:
-            assert r.record_type == "revisit" and r.payload is None and r.refers_to == f"{warc.RECORD_ID}{first}"
+            assert r.record_type == "revisit" and r.payload is None and r.refers_to == str(first)
+
+
+def test_long_pages_with_equal_or_no_ids(spark):
+    texts = [c * 90_000 for c in "abcde"]
+    rows = [(None, "u", texts[0]), (None, "u", texts[1]), (3, "u", texts[2]), (3, "v", texts[3]), (3, "v", texts[3]), (None, None, texts[4]), (None, None, texts[4])]
+    path = new_work_dir(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), path, "2025-01-01T00:00:00Z")
+    found = warc.read_archives(spark, path).collect()
+    assert Counter((r.page_id, r.target_uri, bytes(r.payload).decode()) for r in found) == Counter((None if i is None else str(i), u, t) for i, u, t in rows)
+    assert len({r.record_id for r in found}) == len(rows) and all(r.record_type == "response" for r in found)
 
 
 def test_pages_of_an_empty_table(spark):

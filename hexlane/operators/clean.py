@@ -35,10 +35,10 @@ def assign_areas(raw: DataFrame, areas: DataFrame) -> DataFrame:
     return pre.join(a, in_box(lon, lat, {k: F.col(f"a.{k}") for k in ("min_lon", "min_lat", "max_lon", "max_lat")}))
 
 
-def clean_reports(raw: DataFrame, areas: DataFrame, periods: DataFrame, keep_resolution: bool = False) -> DataFrame:
-    """Clean typed reports per area and file day (the ingest output rows)."""
+def clean_reports(raw: DataFrame, areas: DataFrame, periods: DataFrame, keep_resolution: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
+    """Clean typed reports per area and file day (the ingest output rows), with ``more`` columns of ``raw``."""
     placed = assign_areas(in_period_days(raw, periods), areas).where(is_valid())
-    cols = ["area", "date", *REPORT_NAMES]
+    cols = ["area", "date", *REPORT_NAMES, *more]
     if keep_resolution:
         cols.append("resolution")
     return placed.select(*cols)

@@ -8,6 +8,7 @@ and returns a DataFrame; nothing is collected. They compose the operators of
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,15 @@ from hexlane.operators import validation as val
 from hexlane.operators import approx as apx
 from hexlane.operators import raster as ras
 from hexlane.operators import spatial as spa
+from hexlane.operators import summaries as smm
 from hexlane.operators import tracks as trk
 from hexlane.operators import zones as zon
 from hexlane.sources import geojson as gj
 from hexlane.sources import landing as lnd
-from hexlane.plans import jobs
+from hexlane.plans import file_sync
 from hexlane.plans import inputs
+from hexlane.plans import jobs
+from hexlane.plans import releases
 from hexlane.session import stage
 from hexlane.sources.tables import Tables
 
@@ -528,6 +532,37 @@ def run_all(spark: SparkSession, root: str) -> DataFrame:
     return jobs.run_all(spark, t, layout, period_a=DEFAULT_PERIOD_A, period_b=DEFAULT_PERIOD_B)
 
 
+def sync_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Bring clean reports in line with the landing folder; one row per file says what became of it."""
+    return file_sync.sync(spark, Tables(spark, root), _fresh_layout(spark, "sync"))
+
+
+def rolling_week_grid(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Traffic per cell over the last seven days, for every day of any study period."""
+    t = Tables(spark, root)
+    layout = _fresh_layout(spark, "summaries")
+    path = lambda name: layout.path("summaries", name)
+    indexed = stage(inputs.indexed(t), "indexed-reports")
+    for name, df in (("vessels", smm.day_vessels(indexed)), ("speeds", smm.day_speeds(indexed))):
+        jobs.write_partitions(df, path(name), ["area", "date"])
+    return smm.rolling_grid(*file_sync.read_summaries(spark, layout), dim.period_days(t.study_periods), days)
+
+
+def publish_release(spark: SparkSession, root: str, cutoff: str = "2025-04-15 00:00:00") -> DataFrame:
+    """What changes in the labelled cells when the files that arrived after ``cutoff`` are released too."""
+    t = Tables(spark, root)
+    folder = _fresh_layout(spark, "releases").path("labelled_cells")
+    late = t.landing_files.where(F.col("arrived_at") > F.lit(cutoff).cast("timestamp_ntz")).select("file_path")
+    on_time = lambda df: df.join(late, "file_path", "left_anti")
+    before = SimpleNamespace(
+        ais_reports=on_time(t.ais_reports), ais_reports_legacy=on_time(t.ais_reports_legacy), study_areas=t.study_areas,
+        study_periods=t.study_periods, ship_type_codes=t.ship_type_codes)
+    for tables in (before, t):
+        releases.publish(inputs.classified(tables)[0], folder, ("area", "period"))
+    old, new = (releases.read(spark, folder, name, jobs.CLASSIFIED_SCHEMA) for name in releases.history(spark, folder))
+    return releases.cell_changes(old, new)
+
+
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Status, chart and raster checks of the labels side by side per area and period."""
     t = Tables(spark, root)

@@ -113,7 +113,7 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.parquet(path)
 
 
-def _write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
     """Dynamic-overwrite write of the partitions present in ``df``.
 
     The rebalance hint groups each output partition's rows into few tasks (few
@@ -128,6 +128,23 @@ def _write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
     )
 
 
+def clear_partitions(df: DataFrame, path: str, keys: list[str], scope: DataFrame, filled: DataFrame) -> None:
+    """Overwrite with nothing the written partitions of ``scope`` that ``filled`` has no rows for.
+
+    A dynamic overwrite leaves them as they were. ``df`` is what the dataset holds now or
+    would hold; only its schema is used.
+    """
+    spark = df.sparkSession
+    if not _exists(spark, path):
+        return
+    held = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
+    stale = held.join(scope.select(*keys), keys, "left_semi").join(filled.select(*keys), keys, "left_anti")
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name not in keys]))
+    for r in stage(stale, "emptied-partitions").toLocalIterator():
+        nothing.write.mode("overwrite").parquet("/".join([path, *(f"{k}={escape(str(r[k]))}" for k in keys)]))
+
+
 def read_clean(spark: SparkSession, layout: Layout) -> DataFrame:
     """The written clean-report dataset, partition keys typed (area string, date date)."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(layout.clean)
@@ -190,7 +207,6 @@ def ingest(
     if work.isEmpty():
         return spark.createDataFrame([], RUN_LEDGER_SCHEMA)
 
-    written = read_clean(spark, layout).select("area", "date").distinct() if _exists(spark, layout.clean) else None
     pending = good.join(work, "date", "left_semi")
     if read_files:
         raw = with_file_day(read_files(pending))
@@ -202,10 +218,8 @@ def ingest(
     funnel = stage(work.join(funnel, ["area", "date"], "left").select(
         F.coalesce("ran_at", F.lit(ran_at).cast("timestamp")).alias("ran_at"), "area", "date",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_raw", "rows_bbox", "rows_clean")], "output"), "funnel")
-    emptied = None if written is None else stage(written.join(funnel.where("rows_clean = 0"), ["area", "date"], "left_semi"), "emptied-days")
-    _write_partitions(clean, layout.clean, ["area", "date"])
-    if emptied is not None:
-        _empty_partitions(spark, emptied, layout.clean)
+    write_partitions(clean, layout.clean, ["area", "date"])
+    clear_partitions(clean, layout.clean, ["area", "date"], work, funnel.where("rows_clean > 0"))
     funnel.write.mode("append").parquet(layout.run_ledger)
     return funnel
 
@@ -229,14 +243,6 @@ def ingest_files(spark: SparkSession, folder: str, areas: DataFrame, periods: Da
         release(spark, parsed)
 
 
-def _empty_partitions(spark: SparkSession, partitions: DataFrame, path: str) -> None:
-    """Overwrite area-day partitions that no longer have rows, which a dynamic overwrite leaves as they were."""
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    nothing = spark.createDataFrame([], T.StructType([f for f in CLEAN_SCHEMA if f.name not in ("area", "date")]))
-    for r in partitions.toLocalIterator():
-        nothing.write.mode("overwrite").parquet(f"{path}/area={escape(r['area'])}/date={r['date']}")
-
-
 def write_registry(t: Tables, layout: Layout) -> None:
     """Write the updated hash registry: a 'path sha256' line for each landing file, sorted by path."""
     registry_lines(t.landing_files).write.mode("overwrite").text(layout.registry)
@@ -270,7 +276,10 @@ def grid(
     area: str | None = None,
     periods: list[str] | None = None,
 ) -> list:
-    """Write the three grids for area-periods not yet written (or all, when forced)."""
+    """Write the three grids for area-periods not yet written (or all, when forced).
+
+    Area-periods that no longer have reports lose their rows.
+    """
     done = [_read_or_none(spark, layout.grid(name), schema) for name, schema in GRID_SCHEMAS.items()]
     work = _todo(spark, t, done, area, periods, force)
     if work.isEmpty() or not _exists(spark, layout.clean):
@@ -283,8 +292,10 @@ def grid(
     periods_df = t.study_periods
     cells, by_type = grid_cells_and_types(indexed, periods_df, t.ship_type_codes)
     by_hour = grid_cells_by_hour(indexed, periods_df)
+    filled = stage(indexed.join(period_calendar(periods_df), "date").select("area", "period").distinct(), "filled-periods")
     for name, df in (("cells", cells), ("cells_by_type", by_type), ("cells_by_hour", by_hour)):
-        _write_partitions(df.join(work, ["area", "period"], "left_semi"), layout.grid(name), ["area", "period"])
+        write_partitions(df.join(work, ["area", "period"], "left_semi"), layout.grid(name), ["area", "period"])
+        clear_partitions(df, layout.grid(name), ["area", "period"], work, filled)
     return work.collect()
 
 
@@ -306,13 +317,14 @@ def classify(
         return []
     todo = _todo(spark, t, [_read_or_none(spark, layout.class_ledger, CLASS_LEDGER_SCHEMA)], area, periods, force)
     work = stage(todo.join(read_grid(spark, layout, "cells"), ["area", "period"], "left_semi"), "area-periods")
+    clear_partitions(spark.createDataFrame([], CLASSIFIED_SCHEMA), layout.classified, ["area", "period"], todo, work)
     if work.isEmpty():
         return []
     cells = read_grid(spark, layout, "cells").join(work, ["area", "period"], "left_semi")
     by_type = read_grid(spark, layout, "cells_by_type").join(work, ["area", "period"], "left_semi")
     classified, gates = cls.classify(cells, by_type)
     cols = ["stratum", "cell", "cell_hex", "vessels", "pings", "median_sog", "avg_sog", "label", "area", "period"]
-    _write_partitions(classified.select(*cols), layout.classified, ["area", "period"])
+    write_partitions(classified.select(*cols), layout.classified, ["area", "period"])
     written = read_classified(spark, layout).join(work, ["area", "period"], "left_semi")
     ledger = cls.class_counts(written, gates, ran_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     ledger.write.mode("append").parquet(layout.class_ledger)
@@ -357,12 +369,12 @@ def run_all(
     if area is not None:
         classified = classified.where(F.col("area") == area)
         cells = cells.where(F.col("area") == area)
-    write_layers(layout, classified, cells, period_a, period_b)
+    write_layers(layout, _areas(t, area), classified, cells, period_a, period_b)
     return classified
 
 
-def write_layers(layout: Layout, classified: DataFrame, cells: DataFrame, period_a: str, period_b: str) -> None:
-    """Write the period difference and the map layers, replacing only the areas they hold."""
+def write_layers(layout: Layout, areas: DataFrame, classified: DataFrame, cells: DataFrame, period_a: str, period_b: str) -> None:
+    """Write the period difference and the map layers of ``areas``, replacing no other areas'."""
     diff = stage(cmp.temporal_diff(cells, period_a, period_b), "temporal-diff")
     for name, df in {
         "temporal_diff": diff,
@@ -371,7 +383,8 @@ def write_layers(layout: Layout, classified: DataFrame, cells: DataFrame, period
         "speed": lay.layer_speed(cells),
         "diff": lay.layer_diff(diff),
     }.items():
-        _write_partitions(df, layout.layer(name), ["area"])
+        write_partitions(df, layout.layer(name), ["area"])
+        clear_partitions(df, layout.layer(name), ["area"], areas, df)
 
 
 CLASSIFIED_SCHEMA = (
@@ -404,7 +417,7 @@ def refresh_late_files(
         if touched:
             grid(spark, t, layout, force=True, periods=touched)
             classify(spark, t, layout, force=True, periods=touched)
-            write_layers(layout, read_classified(spark, layout), read_grid(spark, layout, "cells"), period_a, period_b)
+            write_layers(layout, t.study_areas, read_classified(spark, layout), read_grid(spark, layout, "cells"), period_a, period_b)
     return read_classified(spark, layout)
 
 

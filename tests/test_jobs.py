@@ -127,19 +127,19 @@ def test_a_bad_file_leaves_out_only_itself(spark, sf0001, layout):
 def test_stops_between_writes_are_made_good(spark, sf0001, layout, monkeypatch):
     t = Tables(spark, sf0001)
     jobs.ingest(spark, t, layout, on_unknown="skip")
-    write = jobs._write_partitions
+    write = jobs.write_partitions
 
     def stop_at(path):
         def stopping(df, to, keys):
             if to == path:
                 raise InterruptedError(to)
             write(df, to, keys)
-        monkeypatch.setattr(jobs, "_write_partitions", stopping)
+        monkeypatch.setattr(jobs, "write_partitions", stopping)
 
     stop_at(layout.grid("cells_by_hour"))
     with pytest.raises(InterruptedError):
         jobs.grid(spark, t, layout)
-    monkeypatch.setattr(jobs, "_write_partitions", write)
+    monkeypatch.setattr(jobs, "write_partitions", write)
     assert jobs.grid(spark, t, layout) and jobs._exists(spark, layout.grid("cells_by_hour"))
     monkeypatch.setattr(jobs.cls, "class_counts", lambda *a, **k: (_ for _ in ()).throw(InterruptedError()))
     with pytest.raises(InterruptedError):

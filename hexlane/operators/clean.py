@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +15,18 @@ MMSI_MIN, MMSI_MAX = 100_000_000, 999_999_999
 SOG_MAX = 40.0
 
 
-def is_valid(df_or_cols=None) -> Column:
-    """Validity rule: position on the globe, sog in [0, 40], nine-digit MMSI; null or NaN fails."""
-    return (
-        F.col("latitude").between(-90.0, 90.0)
-        & F.col("longitude").between(-180.0, 180.0)
-        & F.col("sog").between(0.0, SOG_MAX)
-        & F.col("mmsi").between(MMSI_MIN, MMSI_MAX)
-    )
+#: What each value must be; null or NaN fails.
+RULES = {
+    "latitude": lambda: F.col("latitude").between(-90.0, 90.0),
+    "longitude": lambda: F.col("longitude").between(-180.0, 180.0),
+    "sog": lambda: F.col("sog").between(0.0, SOG_MAX),
+    "mmsi": lambda: F.col("mmsi").between(MMSI_MIN, MMSI_MAX),
+}
+
+
+def is_valid() -> Column:
+    """Validity rule: position on the globe, sog in [0, 40], nine-digit MMSI."""
+    return reduce(and_, [rule() for rule in RULES.values()])
 
 
 def assign_areas(raw: DataFrame, areas: DataFrame) -> DataFrame:

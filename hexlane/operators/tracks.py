@@ -81,3 +81,16 @@ def anchorage_occupancy(visits: DataFrame) -> DataFrame:
         F.count_distinct("mmsi").alias("vessels"),
         F.count_if(F.col("from") == F.col("hour")).alias("arrivals"),
         F.count_if(F.col("to") == F.col("hour")).alias("departures"))
+
+
+def zone_voyages(visits: DataFrame) -> DataFrame:
+    """Voyages between zones: each visit of a vessel and its next one in the same area and period.
+
+    ``median_hours`` is the time under way, from the end of one visit to the start of the next.
+    """
+    then = Window.partitionBy("area", "period", "mmsi").orderBy("arrived_at")
+    legs = visits.select(
+        "area", "period", "mmsi", F.col("zone_id").alias("from_zone"), F.lead("zone_id").over(then).alias("to_zone"),
+        (F.lead("arrived_at").over(then) - F.col("left_at")).cast("decimal(20,6)").cast("double").alias("seconds"))
+    return legs.where("to_zone IS NOT NULL").groupBy("area", "period", "from_zone", "to_zone").agg(
+        F.count("*").alias("voyages"), F.count_distinct("mmsi").alias("vessels"), (F.median("seconds") / 3600).alias("median_hours"))

@@ -77,3 +77,22 @@ def zone_persistence(zones: DataFrame, classified: DataFrame, period_a: str, per
         F.when(a == 0, "appeared").when(b == 0, "vanished").when((a == 1) & (b == 1), "persisted")
         .when(b == 1, "merged").when(a == 1, "split").otherwise("rearranged"))
     return out.withColumn("change", change)
+
+
+def split_berths(zones: DataFrame, reports: DataFrame, in_anchorages: DataFrame, near_harbors: DataFrame) -> DataFrame:
+    """Tell berths from anchorages by what the ships in each anchored zone say of themselves.
+
+    ``reports`` have their ``period`` and ``cell``. A zone is a berth where more reports say
+    moored than at anchor. The charts' view, as numbers of cells, stands beside the verdict
+    and doesn't affect it.
+    """
+    key = ["area", "period", "cell"]
+    statuses = reports.groupBy(*key).agg(F.count_if(F.col("status") == 1).alias("at_anchor"), F.count_if(F.col("status") == 5).alias("moored"))
+    marked = lambda df, name: df.select(*key, F.lit(1).alias(name)).distinct()
+    cells = zones.join(statuses, key, "left").join(marked(in_anchorages, "in_anchorage"), key, "left").join(marked(near_harbors, "near_harbor"), key, "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    found = cells.groupBy("area", "period", "zone_id").agg(
+        F.count("*").alias("zone_cells"), total("at_anchor").alias("at_anchor"), total("moored").alias("moored"),
+        total("in_anchorage").alias("anchorage_cells"), total("near_harbor").alias("harbor_cells"))
+    kind = F.when(F.col("moored") > F.col("at_anchor"), "berth").when(F.col("at_anchor") > F.col("moored"), "anchorage").otherwise("unclear")
+    return found.select("area", "period", "zone_id", kind.alias("kind"), "zone_cells", "at_anchor", "moored", "anchorage_cells", "harbor_cells")

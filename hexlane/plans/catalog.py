@@ -18,12 +18,14 @@ from hexlane.operators import compare as cmp
 from hexlane.operators import dims as dim
 from hexlane.operators import geometry as geo
 from hexlane.operators import grid as grd
+from hexlane.operators import lanes
 from hexlane.operators import layers as lay
 from hexlane.operators import movement as mov
 from hexlane.operators import reports as rep
 from hexlane.operators import validation as val
 from hexlane.operators import approx as apx
 from hexlane.operators import raster as ras
+from hexlane.operators import quarantine as qua
 from hexlane.operators import spatial as spa
 from hexlane.operators import summaries as smm
 from hexlane.operators import tracks as trk
@@ -563,6 +565,54 @@ def publish_release(spark: SparkSession, root: str, cutoff: str = "2025-04-15 00
     return releases.cell_changes(old, new)
 
 
+def quarantine_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw reports that may not enter the clean ones, and their counts; return them with all reasons."""
+    t = Tables(spark, root)
+    layout = _fresh_layout(spark, "quarantine")
+    qua.quarantine(t.ais_reports, t.ais_reports_legacy, t.landing_files).write.parquet(layout.path("reports"))
+    rejected = spark.read.parquet(layout.path("reports"))
+    qua.rejected_counts(rejected).write.parquet(layout.path("counts"))
+    return rejected
+
+
+def raster_overviews(spark: SparkSession, root: str) -> DataFrame:
+    """Coarser levels of each transit raster, so that maps of large areas need not read every pixel."""
+    t = Tables(spark, root)
+    return ras.write_overviews(t.transit_pixels, t.transit_rasters, _fresh_layout(spark, "rasters").path("overviews"))
+
+
+#: Ship type codes of cargo ships and tankers.
+COMMERCIAL_CODES = (70, 89)
+
+
+def _commercial_labels(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Labelled commercial cells; and the reports of cargo ships and tankers in each period and cell."""
+    indexed = stage(inputs.indexed(t), "indexed-reports")
+    labelled = stage(cls.classify(*inputs.grids_of(indexed, t))[0].where("stratum = 'commercial'"), "labels")
+    return labelled, inputs.in_periods(indexed.where(F.col("vessel_type").between(*COMMERCIAL_CODES)), t)
+
+
+def lane_directions(spark: SparkSession, root: str) -> DataFrame:
+    """Direction of traffic in each shipping-lane cell, and whether it is one-way."""
+    labelled, reports = _commercial_labels(Tables(spark, root))
+    return lanes.lane_directions(reports, labelled.where(F.col("label") == cls.LANE))
+
+
+def split_berths(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each commercial anchored zone is a berth or an anchorage, beside the charts' view."""
+    t = Tables(spark, root)
+    labelled, reports = _commercial_labels(t)
+    anchored = spa.anchored_commercial(labelled)
+    inside = spa.cells_in_polygons(anchored, _layer_polygons(t, "anchorage"))
+    near = spa.cells_near_polygons(anchored, _layer_polygons(t, "harbor"), spa.HARBOR_DISTANCE)
+    return zon.split_berths(zon.label_zones(labelled.where(F.col("label") == cls.ANCHORED)), reports, inside, near)
+
+
+def zone_voyages(spark: SparkSession, root: str) -> DataFrame:
+    """Which anchored zones feed which others, by how many vessels, and how long it takes."""
+    return trk.zone_voyages(vessel_dwell(spark, root))
+
+
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Status, chart and raster checks of the labels side by side per area and period."""
     t = Tables(spark, root)

@@ -77,20 +77,20 @@ def _text_to(col: Column, type_name: str) -> Column:
     return s.try_cast(type_name)
 
 
-def canonical_reports(df: DataFrame) -> DataFrame:
-    """Project canonical-layout rows onto the typed report columns plus ``file_path``."""
+def canonical_reports(df: DataFrame, *more: str) -> DataFrame:
+    """Project canonical-layout rows onto the typed report columns plus ``file_path`` and ``more``."""
     cols = [F.col(n).cast(t).alias(n) for n, t in REPORT_COLUMNS]
-    return df.select(*cols, F.col("file_path"))
+    return df.select(*cols, "file_path", *more)
 
 
-def legacy_reports(df: DataFrame) -> DataFrame:
+def legacy_reports(df: DataFrame, *more: str) -> DataFrame:
     """Rename and cast legacy-layout text rows onto the typed report columns."""
-    return text_reports(df.select(*[F.col(old).alias(n) for n, old in LEGACY_NAMES.items()], "file_path"))
+    return text_reports(df.select(*[F.col(old).alias(n) for n, old in LEGACY_NAMES.items()], "file_path", *more), *more)
 
 
-def text_reports(df: DataFrame) -> DataFrame:
+def text_reports(df: DataFrame, *more: str) -> DataFrame:
     """Cast reports whose values are still text, as read from a file."""
-    return df.select(*[_text_to(F.col(n), t).alias(n) for n, t in REPORT_COLUMNS], "file_path")
+    return df.select(*[_text_to(F.col(n), t).alias(n) for n, t in REPORT_COLUMNS], "file_path", *more)
 
 
 def raw_reports(reports: DataFrame, legacy: DataFrame | None = None) -> DataFrame:

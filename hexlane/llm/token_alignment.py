@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,6 @@ from hexlane.session import ship_package, stage
 PART_BYTES = 1 << 20
 #: Bytes of text whose links are looked up together.
 BLOCK_BYTES = 16 << 20
-#: Words whose tokens a task remembers.
-MOST_KNOWN = 200_000
 #: Links that are held at once; a text with more is counted in steps.
 MOST_LINKS = 1 << 22
 
@@ -59,31 +56,37 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-#: Neither tokenizer joins the two sides of a single space, unless a piece holds a space inside.
-BETWEEN_WORDS, NOWHERE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"(?!)")
+#: How a byte-level vocabulary parts a text before it joins bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
 def _tokenizers(v: Vocabularies) -> tuple:
-    """Both tokenizers, each with the bytes of its tokens by id, and where a text may be split for them."""
+    """Both tokenizers, and the bytes of each of their tokens by id.
+
+    Special tokens are left out of the first one: their strings in a text are ordinary text.
+    """
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
-
-    first = Tokenizer.from_str(v.byte_level)
-    first.encode_special_tokens = True  # their strings in a text are ordinary text
-    letters, special = byte_letters(), {x["id"] for x in json.loads(v.byte_level).get("added_tokens") or []}
-    names = first.get_vocab(with_added_tokens=True)
-    first_bytes = [b""] * (max(names.values()) + 1)
-    for name, i in names.items():
-        first_bytes[i] = name.encode() if i in special else bytes(letters[c] for c in name)
+    from tiktoken import Encoding
+
+    file, letters = json.loads(v.byte_level), byte_letters()
+    special = {x["content"] for x in file.get("added_tokens") or []}
+    ids = {bytes(letters[c] for c in name): i for name, i in file["model"]["vocab"].items() if name not in special}
+    joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in file["model"]["merges"]]
+    order = [file["model"]["vocab"][name] for name in joined]
+    if order != sorted(order):
+        raise ValueError("the ids of the byte-level vocabulary aren't in the order of its merges")
+    first = Encoding("byte-level", pat_str=PARTS, mergeable_ranks=ids, special_tokens={})
+    first_bytes = [b""] * (max(ids.values()) + 1)
+    for content, i in ids.items():
+        first_bytes[i] = content
     second = SentencePieceProcessor(model_proto=v.pieces)
     second_bytes = []
     for i in range(second.get_piece_size()):
         name = second.id_to_piece(i)
         byte = re.fullmatch("<0x([0-9A-F]{2})>", name)
         second_bytes.append(bytes([int(byte[1], 16)]) if byte else name.replace("▁", " ").encode())
-    gap = NOWHERE if any(b" " in x.lstrip(b" ") for x in second_bytes) else BETWEEN_WORDS
-    return first, first_bytes, second, second_bytes, gap
+    return first, first_bytes, second, second_bytes
 
 
 @dataclass
@@ -96,14 +99,11 @@ class Tokens:
     ends: np.ndarray
 
     @classmethod
-    def of(cls, ids: list[list[int]], contents: list[bytes], word: np.ndarray, row: np.ndarray) -> Tokens:
-        """Tokens of a sequence of words, given by their places in ``ids``, and the text of each word."""
+    def of(cls, ids: list[list[int]], contents: list[bytes]) -> Tokens:
         size = np.fromiter(map(len, ids), np.int64, len(ids))
-        n = size[word]
         flat = np.fromiter(chain.from_iterable(ids), np.int64, int(size.sum()))
-        flat = flat[np.arange(int(n.sum())) + np.repeat((np.cumsum(size) - size)[word] - np.cumsum(n) + n, n)]
         ends = np.cumsum(np.fromiter(map(len, contents), np.int64, len(contents))[flat])
-        return cls(flat, np.repeat(row, n), np.r_[0, ends[:-1]][: len(ends)], ends)
+        return cls(flat, np.repeat(np.arange(len(ids)), size), np.r_[0, ends[:-1]][: len(ends)], ends)
 
 
 def coalesce(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -168,40 +168,16 @@ MARKED = _Marked()
 RESULT = "n_a long, n_b long, n_groups long, n_links long, alignment string, pairs array<long>, times array<long>, block long"
 
 
-class Known:
-    """Words that a task has tokenized so far, numbered in turn, and whether a tokenizer changes them."""
-
-    def __init__(self) -> None:
-        self.number: defaultdict[str, int] = defaultdict()
-        self.number.default_factory = self.number.__len__
-        self.first: list[list[int]] = []
-        self.second: list[list[int]] = []
-        self.changed: list[bool] = []
-
-
-_known = lru_cache(maxsize=1)(lambda v: Known())
-
-
 def _tokenized(texts: list[str | None], v: Vocabularies) -> tuple[Tokens, Tokens]:
-    """Tokens of the texts under both vocabularies. Words that a task has met before aren't tokenized again."""
-    first, first_bytes, second, second_bytes, gap = _tokenizers(v)
-    known = _known(v)
-    if len(known.number) > MOST_KNOWN:
-        known.__init__()
-    split = [gap.split(t) if t else [] for t in texts]
-    number, start = known.number, len(known.number)
-    word = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
-    row = np.repeat(np.arange(len(texts)), [len(s) for s in split])
-    new = list(islice(number, start, None))
-    ids_a = [e.ids for e in first.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)]
-    ids_b = second.encode(new, num_threads=1)
-    known.first += ids_a
-    known.second += ids_b
-    join = lambda names, ids: b"".join(map(names.__getitem__, ids))
-    known.changed += [not join(first_bytes, a) == join(second_bytes, b) == f" {w}".encode() for w, a, b in zip(new, ids_a, ids_b, strict=True)]
-    # a text that a tokenizer changes has no tokens
-    kept = (np.bincount(row, np.array(known.changed, bool)[word], len(texts)) == 0)[row]
-    return Tokens.of(known.first, first_bytes, word[kept], row[kept]), Tokens.of(known.second, second_bytes, word[kept], row[kept])
+    """Tokens of the texts under both vocabularies."""
+    first, first_bytes, second, second_bytes = _tokenizers(v)
+    ids_a = [first.encode_ordinary(f" {t}") if t else [] for t in texts]
+    ids_b = second.encode([t or "" for t in texts], num_threads=1)
+    for i, text in enumerate(texts):
+        data = f" {text}".encode() if text else b""
+        if b"".join(map(first_bytes.__getitem__, ids_a[i])) != data or b"".join(map(second_bytes.__getitem__, ids_b[i])) != data:
+            ids_a[i], ids_b[i] = [], []  # a tokenizer has changed the text
+    return Tokens.of(ids_a, first_bytes), Tokens.of(ids_b, second_bytes)
 
 
 def _aligned(texts: list[str | None], v: Vocabularies) -> list[pa.Array]:

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hexlane.llm import piecewise_hash, prefix_trie, queries, token_alignment
 from hexlane.session import stage
@@ -57,7 +57,10 @@ def plain_groups(text, first, first_bytes, second, second_bytes):
 
 def test_alignment_of_odd_texts(spark, vocabularies, monkeypatch):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD_TEXTS + ODD_TEXTS[3:6])], "doc_id long, text string, n_a string").repartition(3)
-    tools = token_alignment._tokenizers(vocabularies)[:4]
+    # the file's own library, not the one that the operator uses
+    whole = Tokenizer.from_str(vocabularies.byte_level)
+    whole.encode_special_tokens = True
+    tools = (whole, *token_alignment._tokenizers(vocabularies)[1:])
     groups = {i: plain_groups(t, *tools) for i, t in enumerate(ODD_TEXTS + ODD_TEXTS[3:6])}
     assert not groups[10] and groups[9] and groups[6]  # only the text with the piece mark is changed
     links = {i: Counter((a, b) for x, y in g for a in x for b in y) for i, g in groups.items()}

@@ -29,6 +29,7 @@ from hexlane.operators import quarantine as qua
 from hexlane.operators import spatial as spa
 from hexlane.operators import summaries as smm
 from hexlane.operators import tracks as trk
+from hexlane.operators import transits as tra
 from hexlane.operators import zones as zon
 from hexlane.sources import geojson as gj
 from hexlane.sources import landing as lnd
@@ -462,6 +463,17 @@ def position_jumps(spark: SparkSession, root: str) -> DataFrame:
     return mov.position_jumps(inputs.raw(Tables(spark, root)))
 
 
+def close_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of moving ships that came dangerously close, per day, over all raw reports."""
+    return mov.close_encounters(inputs.raw(Tables(spark, root)))
+
+
+def transit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Vessel tracks through every 100 m pixel of each study area and period."""
+    t = Tables(spark, root)
+    return tra.transit_counts(inputs.in_periods(inputs.raw(t), t), dim.areas_dim(t.study_areas))
+
+
 def pooled_reports(spark: SparkSession, root: str) -> DataFrame:
     """Traffic pooled over areas and periods; also writes the busiest cells and the hours of day."""
     t = Tables(spark, root)

@@ -31,20 +31,36 @@ def history(spark: SparkSession, root: str) -> list[str]:
     return [r["value"] for r in spark.read.text(str(path.toString()), wholetext=True).collect()][0].split()
 
 
-def publish(df: DataFrame, root: str, keys: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new release under ``root``, make it the current one and return its name."""
+#: Folders of the releases that this process has written.
+_WRITTEN: set[str] = set()
+
+
+def publish(df: DataFrame, root: str, keys: tuple[str, ...] = (), keep: int | None = None) -> str:
+    """Write ``df`` as a new release under ``root``, make it the current one and return its name.
+
+    With ``keep``, only so many of the releases written by this process stay; those of
+    earlier processes always do.
+    """
     spark, jvm = df.sparkSession, df.sparkSession.sparkContext._jvm
     name = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     writer = (df.hint("rebalance", *keys) if keys else df).write.mode("errorifexists")
     (writer.partitionBy(*keys) if keys else writer).parquet(f"{root}/{name}")
+    _WRITTEN.add(f"{root}/{name}")
+    names = [*history(spark, root), name]
+    own = [n for n in names if f"{root}/{n}" in _WRITTEN]
+    old = own[:-keep] if keep else []
     new, current = _path(spark, root, f"history-{name}"), _path(spark, root, "history")
-    out = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(new)
-    out.write("\n".join([*history(spark, root), name]).encode())
+    files = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = files.create(new)
+    out.write("\n".join(n for n in names if n not in old).encode())
     out.close()
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(new.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     context.rename(new, current, options)
+    for gone in old:
+        files.delete(_path(spark, root, gone), True)
+        _WRITTEN.discard(f"{root}/{gone}")
     return name
 
 

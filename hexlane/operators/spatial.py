@@ -1,16 +1,17 @@
 """Spatial joins between hexagon cells and chart polygons, and polygon clipping.
 
-Joins follow a filter-and-refine plan: both sides are exploded to the square
-tiles their (padded) bounding boxes touch, equi-joined on the tile, filtered
-by box overlap, deduplicated to candidate pairs and only then tested exactly
-by a vectorised planar predicate. No pair outside a shared tile is ever formed.
+Polygons are cut up before they meet any cell: each edge goes to the square tiles that it
+passes, and each tile whose corner lies inside a polygon is noted as such. A cell then meets
+only the edges in its own tiles. If none of them is near, the cell lies wholly inside or
+outside, which follows from the tile's corner and the edges between that corner and the cell.
+So no task ever holds a whole outline, however many points it has.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +19,10 @@ from hexlane.functions.cells import cell_boundary, cell_centre, cell_hex, cell_p
 from hexlane.operators.classify import ANCHORED
 from hexlane.operators.dims import areas_dim
 
-TILE_DEG = 0.05
+#: Edge of the tiles in degrees; no round number, so that tile lines don't run along outlines.
+TILE_DEG = 0.0497311
+#: What tells one polygon from another.
+SHAPE = ("feature_id", "part", "shape")
 HARBOR_DISTANCE = 0.008
 DISTANCE_SLACK = 1e-9
 
@@ -33,52 +37,122 @@ def _to_rings(lons, lats):
     return [np.column_stack([np.asarray(a, dtype=np.float64), np.asarray(b, dtype=np.float64)]) for a, b in zip(lons, lats)]
 
 
-@F.pandas_udf(T.DoubleType())
-def _shape_distance(a_lons: pd.Series, a_lats: pd.Series, b_lons: pd.Series, b_lats: pd.Series) -> pd.Series:
-    from hexlane.functions.planar import shape_distance
-
-    out = [shape_distance(_to_rings(al, at), _to_rings(bl, bt)) for al, at, bl, bt in zip(a_lons, a_lats, b_lons, b_lats)]
-    return pd.Series(out, dtype="float64")
-
-
-def _tiles(min_lon: Column, min_lat: Column, max_lon: Column, max_lat: Column, pad: float) -> Column:
-    tx = F.sequence(F.floor((min_lon - pad) / TILE_DEG), F.floor((max_lon + pad) / TILE_DEG))
-    ty = F.sequence(F.floor((min_lat - pad) / TILE_DEG), F.floor((max_lat + pad) / TILE_DEG))
-    return F.flatten(F.transform(tx, lambda x: F.transform(ty, lambda y: F.struct(x.alias("tx"), y.alias("ty")))))
+def _sides(ring: Column) -> Column:
+    """The sides of a ring, the one that closes it included, as structs of two points."""
+    turned = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+    return F.zip_with(ring, turned, lambda a, b: F.struct(
+        a["lon"].alias("x0"), a["lat"].alias("y0"), b["lon"].alias("x1"), b["lat"].alias("y1")))
 
 
 def cell_footprints(cells: DataFrame) -> DataFrame:
-    """Distinct cells with their hexagon ring (as one-ring shape) and bounding box."""
+    """Distinct cells with the sides and the bounding box of their hexagon, and one of its corners."""
     d = cells.select("cell").distinct().withColumn("ring", cell_boundary(F.col("cell")))
     lons = F.transform(F.col("ring"), lambda p: p["lon"])
     lats = F.transform(F.col("ring"), lambda p: p["lat"])
     return d.select(
-        "cell", F.array(F.col("ring")).alias("c_rings"),
+        "cell", _sides(F.col("ring")).alias("sides"), lons[0].alias("px"), lats[0].alias("py"),
         F.array_min(lons).alias("c_min_lon"), F.array_min(lats).alias("c_min_lat"),
         F.array_max(lons).alias("c_max_lon"), F.array_max(lats).alias("c_max_lat"),
     )
 
 
+def _tile(x: Column) -> Column:
+    return F.floor(x / TILE_DEG)
+
+
+def _x_at(y: Column) -> Column:
+    """Where the edge, or its extension, passes latitude ``y``."""
+    return F.col("x0") + (y - F.col("y0")) * (F.col("x1") - F.col("x0")) / (F.col("y1") - F.col("y0"))
+
+
+def _polygon_edges(polygons: DataFrame) -> DataFrame:
+    """One row per edge; a polygon that is delivered repeatedly counts once."""
+    shapes = polygons.select("feature_id", "part", "rings", F.xxhash64("rings").alias("shape")).dropDuplicates(list(SHAPE))
+    rings = shapes.select(*SHAPE, F.explode("rings").alias("ring")).where(F.size("ring") > 1)
+    return rings.select(*SHAPE, F.explode(_sides(F.col("ring"))).alias("e")).select(*SHAPE, "e.*")
+
+
+def _edge_tiles(edges: DataFrame, reach: float) -> DataFrame:
+    """Each edge in every tile that has a point within ``reach`` of it, both ways."""
+    low, high = F.least("y0", "y1"), F.greatest("y0", "y1")
+    rows = edges.withColumn("ty", F.explode(F.sequence(_tile(low - reach), _tile(high + reach))))
+    inside = lambda y: F.least(F.greatest(y, low), high)
+    level = F.col("y0") == F.col("y1")
+    a = F.when(level, F.col("x0")).otherwise(_x_at(inside(F.col("ty") * TILE_DEG - reach)))
+    b = F.when(level, F.col("x1")).otherwise(_x_at(inside((F.col("ty") + 1) * TILE_DEG + reach)))
+    return rows.withColumn("tx", F.explode(F.sequence(_tile(F.least(a, b) - reach), _tile(F.greatest(a, b) + reach))))
+
+
+def _inner_tiles(edges: DataFrame) -> DataFrame:
+    """Tiles whose south-western corner lies inside a polygon.
+
+    Along each row of corners, edges are counted by the tile in which they pass; corners
+    after an odd number of them are inside.
+    """
+    low, high = F.least("y0", "y1"), F.greatest("y0", "y1")
+    rows = edges.where(low < high).withColumn("ty", F.explode(F.sequence(_tile(low), _tile(high))))
+    line = F.col("ty") * TILE_DEG
+    passed = rows.where((low <= line) & (line < high)).groupBy(*SHAPE, "ty", _tile(_x_at(line)).alias("tx")).agg(F.count("*").alias("n"))
+    along = Window.partitionBy(*SHAPE, "ty").orderBy("tx")
+    so_far = F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, 0))
+    runs = passed.select(*SHAPE, "ty", "tx", (so_far % 2).alias("inside"), F.lead("tx").over(along).alias("until"))
+    return runs.where("inside = 1 AND until IS NOT NULL").select(*SHAPE, "ty", F.explode(F.sequence(F.col("tx") + 1, F.col("until"))).alias("tx"))
+
+
+def _near_side(side: Column, reach: float) -> Column:
+    """Whether a side of the hexagon comes within ``reach`` of the edge."""
+    e = {c: F.col(c) for c in ("x0", "y0", "x1", "y1")}
+
+    def close(x: Column, y: Column, s) -> Column:
+        dx, dy = s["x1"] - s["x0"], s["y1"] - s["y0"]
+        square = dx * dx + dy * dy
+        t = F.when(square > 0, ((x - s["x0"]) * dx + (y - s["y0"]) * dy) / square).otherwise(0.0)
+        t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
+        return F.hypot(x - s["x0"] - t * dx, y - s["y0"] - t * dy) <= reach
+
+    def apart(s, o) -> Column:
+        """Whether the ends of ``o`` lie on different sides of ``s``."""
+        turn = lambda x, y: (s["x1"] - s["x0"]) * (y - s["y0"]) - (s["y1"] - s["y0"]) * (x - s["x0"])
+        return (turn(o["x0"], o["y0"]) > 0) != (turn(o["x1"], o["y1"]) > 0)
+
+    ends = [close(o[f"x{i}"], o[f"y{i}"], s) for s, o in ((side, e), (e, side)) for i in (0, 1)]
+    return (apart(side, e) & apart(e, side)) | ends[0] | ends[1] | ends[2] | ends[3]
+
+
+def _holds_start(sides: Column) -> Column:
+    """Whether the edge begins inside the hexagon."""
+    x, y = F.col("x0"), F.col("y0")
+    passes = lambda s: ((s["y0"] > y) != (s["y1"] > y)) & (x < s["x0"] + (y - s["y0"]) * (s["x1"] - s["x0"]) / (s["y1"] - s["y0"]))
+    return F.size(F.filter(sides, passes)) % 2 == 1
+
+
+def _crossings() -> Column:
+    """How often the edge crosses the way from the tile's corner north, then east or west, to the cell's corner."""
+    x, y, px, py = F.col("tx") * TILE_DEG, F.col("ty") * TILE_DEG, F.col("px"), F.col("py")
+    y_at = F.col("y0") + (x - F.col("x0")) * (F.col("y1") - F.col("y0")) / (F.col("x1") - F.col("x0"))
+    north = F.when((F.col("x0") > x) != (F.col("x1") > x), ((y_at > y) != (y_at > py)).cast("int")).otherwise(0)
+    east = F.when((F.col("y0") > py) != (F.col("y1") > py), ((_x_at(py) > x) != (_x_at(py) > px)).cast("int")).otherwise(0)
+    return north + east
+
+
 def cell_polygon_pairs(cells: DataFrame, polygons: DataFrame, distance: float = 0.0) -> DataFrame:
     """(cell, feature_id, part) pairs whose shapes lie within ``distance`` (0 = meet)."""
-    fp = cell_footprints(cells)
-    pg = polygons.select("feature_id", "part", *[F.col(c).alias(f"p_{c}") for c in ("rings", "min_lon", "min_lat", "max_lon", "max_lat")])
-    box = lambda side: [F.col(f"{side}_{c}") for c in ("min_lon", "min_lat", "max_lon", "max_lat")]
-    # only ids and boxes are repeated per tile; shapes join the pairs that are left
-    fp_t = fp.drop("c_rings").withColumn("t", F.explode(_tiles(*box("c"), 0.0)))
-    pg_t = pg.drop("p_rings").withColumn("t", F.explode(_tiles(*box("p"), distance)))
-    near = fp_t.join(pg_t, "t").where(
-        (F.col("c_min_lon") <= F.col("p_max_lon") + distance)
-        & (F.col("p_min_lon") - distance <= F.col("c_max_lon"))
-        & (F.col("c_min_lat") <= F.col("p_max_lat") + distance)
-        & (F.col("p_min_lat") - distance <= F.col("c_max_lat"))
-    )
-    cand = near.select("cell", "feature_id", "part").distinct()
-    cand = cand.join(fp.select("cell", "c_rings"), "cell").join(pg.select("feature_id", "part", "p_rings"), ["feature_id", "part"])
-    al, at = _coords(F.col("c_rings"))
-    bl, bt = _coords(F.col("p_rings"))
-    d = cand.withColumn("_d", _shape_distance(al, at, bl, bt))
-    return d.where(F.col("_d") <= distance + DISTANCE_SLACK).select("cell", "feature_id", "part")
+    reach = distance + DISTANCE_SLACK
+    edges, cell = _polygon_edges(polygons), cell_footprints(cells)
+    home = (F.col("tx") == _tile(F.col("px"))) & (F.col("ty") == _tile(F.col("py")))
+    tiled = cell.withColumn("tx", F.explode(F.sequence(_tile(F.col("c_min_lon")), _tile(F.col("c_max_lon")))))
+    tiled = tiled.withColumn("ty", F.explode(F.sequence(_tile(F.col("c_min_lat")), _tile(F.col("c_max_lat")))))
+    boxes_near = (
+        (F.least("x0", "x1") - reach <= F.col("c_max_lon")) & (F.greatest("x0", "x1") + reach >= F.col("c_min_lon"))
+        & (F.least("y0", "y1") - reach <= F.col("c_max_lat")) & (F.greatest("y0", "y1") + reach >= F.col("c_min_lat")))
+    near = boxes_near & (F.exists("sides", lambda s: _near_side(s, reach)) | _holds_start(F.col("sides")))
+    key = ["cell", *SHAPE]
+    met = tiled.join(_edge_tiles(edges, reach), ["tx", "ty"]).select(
+        *key, near.alias("near"), F.when(home, _crossings()).otherwise(0).alias("crossings"))
+    corners = cell.select("cell", _tile(F.col("px")).alias("tx"), _tile(F.col("py")).alias("ty")).join(_inner_tiles(edges), ["tx", "ty"])
+    found = met.where("near OR crossings > 0").unionByName(corners.select(*key, F.lit(False).alias("near"), F.lit(1).alias("crossings")))
+    sure = found.groupBy(*key).agg(F.max("near").alias("near"), F.sum("crossings").alias("crossings"))
+    return sure.where("near OR crossings % 2 = 1").select("cell", "feature_id", "part").distinct()
 
 
 def anchored_commercial(classified: DataFrame) -> DataFrame:

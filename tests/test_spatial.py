@@ -97,3 +97,27 @@ def test_geojson_of_map_layer_and_of_points_beside_polygons(spark, sf0001, tmp_p
     assert found == expected and len({kind for kind, _ in found.values()}) == 2
     with pytest.raises(ValueError):
         gj.geojson_features(cells)
+
+
+def test_cells_and_outlines_of_many_shapes(spark):
+    rnd = np.random.default_rng(3)
+
+    def ring(x, y, radius, n):
+        turn = np.linspace(0, 2 * np.pi, n, endpoint=False)
+        wide = radius * rnd.uniform(0.5, 1, n)
+        return [(float(a), float(b)) for a, b in zip(x + wide * np.cos(turn), y + wide * np.sin(turn), strict=True)]
+
+    shapes = [[ring(*rnd.uniform(0, 0.4, 2), r, n)] for r, n in ((0.3, 9), (0.3, 400), (0.1, 5), (0.02, 7), (0.001, 4), (0.0001, 3))]
+    shapes.append([ring(0.2, 0.2, 0.35, 50), ring(0.2, 0.2, 0.15, 30)])  # with a hole
+    shapes.append([[(0.05, 0.05), (0.25, 0.05), (0.25, 0.3), (0.05, 0.3), (0.05, 0.05)], [(0.1, 0.1)]])  # closed, and a ring of one point
+    rows = [(str(i), 0, [[{"lon": x, "lat": y} for x, y in r] for r in rings]) for i, rings in enumerate(shapes)]
+    polygons = spark.createDataFrame(rows + rows[:2], "feature_id string, part int, rings array<array<struct<lon:double,lat:double>>>")
+    ids = np.unique(h3core.latlng_to_cell(rnd.uniform(-0.1, 0.6, 900), rnd.uniform(-0.1, 0.6, 900), 8))
+    cells = spark.createDataFrame([(int(c),) for c in ids], "cell long")
+    lats, lngs = h3core.cell_to_boundary(ids)
+    for distance in (0.0, 0.008):
+        found = [(r["cell"], r["feature_id"]) for r in spa.cell_polygon_pairs(cells, polygons, distance).collect()]
+        expected = {
+            (int(c), str(i)) for c, la, ln in zip(ids, lats, lngs, strict=True) for i, rings in enumerate(shapes)
+            if planar.shape_distance([np.column_stack([ln, la])], [np.array(r) for r in rings]) <= distance + 1e-9}
+        assert len(found) == len(set(found)) and set(found) == expected and {i for _, i in found} >= {"0", "1", "6", "7"}

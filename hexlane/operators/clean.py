@@ -32,14 +32,17 @@ def is_valid() -> Column:
 def assign_areas(raw: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per raw row and study area whose closed box holds the point.
 
-    Overlapping areas duplicate a row. The box around all areas is also applied as
-    a literal filter, so that Parquet statistics can skip row groups far from them.
+    Overlapping areas duplicate a row. Areas are looked up by the one-degree square of the
+    point, so a report meets only the areas near it, however many there are. The box around
+    all areas is also applied as a literal filter, so that Parquet statistics can skip row
+    groups far from them.
     """
     dim = areas_dim(areas)
     lon, lat = F.col("longitude"), F.col("latitude")
-    pre = raw.where(envelope_filter(lon, lat, dim))
-    a = dim.alias("a")
-    return pre.join(a, in_box(lon, lat, {k: F.col(f"a.{k}") for k in ("min_lon", "min_lat", "max_lon", "max_lat")}))
+    squares = dim.withColumn("_x", F.explode(F.sequence(F.floor("min_lon"), F.floor("max_lon"))))
+    squares = squares.withColumn("_y", F.explode(F.sequence(F.floor("min_lat"), F.floor("max_lat"))))
+    near = raw.where(envelope_filter(lon, lat, dim)).withColumns({"_x": F.floor(lon), "_y": F.floor(lat)}).join(squares.alias("a"), ["_x", "_y"])
+    return near.where(in_box(lon, lat, {k: F.col(f"a.{k}") for k in ("min_lon", "min_lat", "max_lon", "max_lat")})).drop("_x", "_y")
 
 
 def clean_reports(raw: DataFrame, areas: DataFrame, periods: DataFrame, keep_resolution: bool = False, more: tuple[str, ...] = ()) -> DataFrame:

@@ -82,6 +82,10 @@ class Layout:
     def class_ledger(self) -> str:
         return self.path("ledger", "classes")
 
+    @property
+    def broken_lines(self) -> str:
+        return self.path("broken_lines")
+
     def grid(self, name: str) -> str:
         return self.path("grid", name)
 
@@ -228,14 +232,20 @@ def ingest_files(spark: SparkSession, folder: str, areas: DataFrame, periods: Da
     """Ingest the compressed CSV files of a landing folder, opening only those still to be done.
 
     Takes the options of ``ingest`` but ``as_of``. Each pending file is decompressed once,
-    into a table that the row counts and the clean reports are then read from.
+    into a table that the row counts and the clean reports are then read from. Records
+    with too few or too many fields are set aside under ``layout.broken_lines``, by file
+    day; they are no raw rows.
     """
     t = SimpleNamespace(study_areas=areas, study_periods=periods, landing_files=stage(csv_files.landed_files(spark, folder), "landed-files"))
     parsed = new_work_dir(spark, "parsed-reports")
 
     def read_once(files: DataFrame) -> DataFrame:
-        csv_files.read_reports(files).write.parquet(parsed)
-        return spark.read.parquet(parsed)
+        csv_files.read_reports(spark, files.join(t.landing_files, "file_path")).write.parquet(parsed)
+        reports = spark.read.parquet(parsed)
+        broken = with_file_day(reports.where("broken IS NOT NULL").select("file_path", F.col("broken").alias("line")))
+        write_partitions(broken, layout.broken_lines, ["date"])
+        clear_partitions(broken, layout.broken_lines, ["date"], files.select("date").distinct(), broken)
+        return reports.where("broken IS NULL").drop("broken")
 
     try:
         return ingest(spark, t, layout, read_files=read_once, **options)

@@ -1,24 +1,23 @@
 """Daily report files as feeds deliver them: zstd-compressed CSV in either header layout.
 
-Spark's own CSV reader needs native Hadoop libraries for zstd, so tasks decompress
-the files themselves. A file is one stream and cannot be split; it is parsed block
-by block, so that memory stays bounded however long the file is.
+Only the header lines are read in Python, to tell the layouts apart. A file is one stream
+and cannot be split; Spark parses it record by record, so memory stays bounded however
+long the file is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyarrow import csv, fs
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexlane.session import ship_package
 from hexlane.sources.raw import LEGACY_NAMES, REPORT_NAMES, text_reports
 
-BLOCK_BYTES = 8 << 20
-
 
 def open_file(path: str) -> pa.NativeFile:
     """The decompressed bytes of a file, from any file system that Arrow knows."""
@@ -47,27 +46,22 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("path").mapInArrow(_first_lines, "file_path string, header string")
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            names = [LEGACY_NAMES[n] if file["kind"] == "legacy" else n for n in REPORT_NAMES]
-            convert = csv.ConvertOptions(
-                include_columns=names, column_types=dict.fromkeys(names, pa.string()), null_values=[""],
-                strings_can_be_null=True, quoted_strings_can_be_null=False)
-            with open_file(file["file_path"]) as data:
-                blocks = csv.open_csv(
-                    data, csv.ReadOptions(block_size=BLOCK_BYTES), csv.ParseOptions(newlines_in_values=True), convert)
-                for rows in blocks:
-                    path = pa.repeat(pa.scalar(file["file_path"], pa.string()), rows.num_rows)
-                    yield pa.record_batch([*rows.columns, path], [*REPORT_NAMES, "file_path"])
-
-
-def read_reports(files: DataFrame) -> DataFrame:
-    """Typed reports of the given files (``file_path``, ``kind`` canonical or legacy), one task per file.
-
-    Columns are found by name. A line with too few or too many fields fails the read
-    rather than being dropped.
+def read_reports(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Typed reports of the given files (``file_path``, ``kind`` canonical or legacy, ``header``).
+
+    Columns are found by name. A record with too few or too many fields has its text in
+    ``broken``, which is null for all others.
     """
-    schema = ", ".join(f"{n} string" for n in (*REPORT_NAMES, "file_path"))
-    each = files.select("file_path", "kind").repartition(max(files.count(), 1))
-    return text_reports(each.mapInArrow(_parsed, schema))
+    layouts = files.groupBy("kind", "header").agg(F.collect_list("file_path").alias("paths"))
+    return reduce(DataFrame.unionByName, [_read_layout(spark, *r) for r in layouts.toLocalIterator()])
+
+
+def _read_layout(spark: SparkSession, kind: str, header: str, paths: list[str]) -> DataFrame:
+    """Reports of files that share one header line."""
+    names = header.split(",")
+    # a name may occur twice, or twice but for its case: columns are read by number, and chosen here
+    schema = ", ".join([*(f"c{i} string" for i in range(len(names))), "broken string"])
+    lines = spark.read.schema(schema).csv(
+        paths, header=True, multiLine=True, escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord="broken")
+    held = {n: f"c{names.index(LEGACY_NAMES[n] if kind == 'legacy' else n)}" for n in REPORT_NAMES}
+    return text_reports(lines.select(*[F.col(c).alias(n) for n, c in held.items()], F.col("_metadata.file_path").alias("file_path"), "broken"), "broken")

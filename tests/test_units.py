@@ -143,3 +143,16 @@ def test_chart_properties_keep_their_json_text():
     got = properties_map('{"type":"Feature","properties":{"FID":1,"SHAPE.AREA":22591498.59,"INFORM":null,"OBJNAM":"Anchorage B1","ok":true,"n":{"k":[1,2.50]}},"geometry":null}')
     assert got == {"FID": "1", "SHAPE.AREA": "22591498.59", "INFORM": None, "OBJNAM": "Anchorage B1", "ok": "true", "n": '{"k":[1,2.50]}'}
     assert properties_map('{"type":"Feature","properties":null,"geometry":null}') == {}
+
+
+def test_exact_quantiles(spark):
+    from hexlane.operators.raster import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    values = {"distinct": rng.permutation(50_000) / 7, "ties": rng.integers(0, 5, 3001), "one": [4.5], "two": [1.0, 2.0]}
+    rows = [(k, float(v)) for k, vs in values.items() for v in vs]
+    levels = {"low": 0.0, "p50": 0.5, "p90": 0.9, "high": 1.0}
+    found = exact_quantiles(spark.createDataFrame(rows, "k string, v double"), "k", "v", levels).collect()
+    assert {r.k: r.n for r in found} == {k: len(v) for k, v in values.items()}
+    for r in found:
+        assert [r[name] for name in levels] == pytest.approx(np.percentile(values[r.k], [100 * p for p in levels.values()]))

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hexlane.operators.clean import MMSI_MAX, MMSI_MIN, is_valid
+from hexlane.operators.clean import MMSI_MAX, MMSI_MIN, assign_areas, is_valid
 from hexlane.operators.dims import (
-    areas_dim,
-    in_box,
     in_period_days,
     is_commercial,
     period_days,
@@ -47,13 +45,10 @@ def ingest_funnel(raw: DataFrame, areas: DataFrame, periods: DataFrame, ran_at=N
     """
     days = in_period_days(raw, periods)
     per_day = days.groupBy("date").agg(F.count("*").alias("rows_raw"))
-    dim = areas_dim(areas)
-    a = dim.alias("a")
-    cond = in_box(F.col("longitude"), F.col("latitude"), {k: F.col(f"a.{k}") for k in ("min_lon", "min_lat", "max_lon", "max_lat")})
-    placed = days.join(a, cond).groupBy("area", "date").agg(
+    placed = assign_areas(days, areas).groupBy("area", "date").agg(
         F.count("*").alias("rows_bbox"), F.count_if(is_valid()).alias("rows_clean")
     )
-    frame = per_day.crossJoin(dim.select("area"))
+    frame = per_day.crossJoin(areas.select("area"))
     j = frame.join(placed, ["area", "date"], "left")
     ts = F.current_timestamp() if ran_at is None else F.lit(ran_at).cast("timestamp")
     out = F.concat(F.lit(output_root.rstrip("/") + "/area="), F.col("area"), F.lit("/date="), F.col("date").cast("string"))

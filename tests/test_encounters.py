@@ -97,6 +97,13 @@ def test_transit_counts(spark):
     assert got == {k: len(v) for k, v in expected.items()} and max(got.values()) > 2
 
 
+def test_transit_counts_shuffle_lines_not_pixels(spark, capsys):
+    areas = spark.createDataFrame([("a", 10.0, 10.0, 11.0, 11.0)], "area string, min_lon double, min_lat double, max_lon double, max_lat double")
+    transit_counts(spark.createDataFrame([], REPORT + ", period string"), areas).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [s for s in shuffles if " col#" in s or " row#" in s]
+
+
 def test_latest_positions_survive_late_reports_and_restarts(spark, tmp_path):
     rnd = random.Random(6)
     schema = "mmsi long, base_date_time timestamp_ntz, longitude double, latitude double, sog double, cog double, heading long, vessel_type long, status long, length long, width long, draft double, transceiver string, file_path string"

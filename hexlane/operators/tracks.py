@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexlane.operators.dims import with_periods
+from hexlane.session import spread
 
 TRACK_KEY = ("area", "period", "mmsi")
 
@@ -31,7 +32,7 @@ def merge_runs(pieces: DataFrame, place: str) -> DataFrame:
     day = [*TRACK_KEY, "day"]
     by_time = Window.partitionBy(*day).orderBy("first")
     moved = ~F.col(place).eqNullSafe(F.lag(place).over(by_time))
-    runs = pieces.withColumn("day", F.to_date("first")).withColumn("moved", moved.cast("int"))
+    runs = spread(pieces.withColumn("day", F.to_date("first")), 4, *day).withColumn("moved", moved.cast("int"))
     runs = runs.withColumn("run", F.sum("moved").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
     runs = _joined(runs, [*day, "run", place])
     whole_day = Window.partitionBy(*day)

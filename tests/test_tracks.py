@@ -116,3 +116,10 @@ def test_pooled_totals(spark, sf0001):
     assert len(got) == expected
     hours = rep.pooled_hours(inputs.by_hour(t)).agg(F.sum("pings")).first()[0]
     assert hours == grid["pings"].sum()
+
+
+def test_tracks_keep_their_number_of_tasks(spark, capsys):
+    """Small rows in the shuffle grow in memory, so that merging tasks by size would fill it."""
+    points = spark.createDataFrame([], "area string, period string, mmsi long, cell long, first timestamp_ntz, last timestamp_ntz, times long")
+    trk.merge_runs(points, "cell").explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out

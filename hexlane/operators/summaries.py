@@ -8,12 +8,12 @@ every few minutes and speeds have one decimal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexlane.functions.cells import cell_hex
 from hexlane.operators.dims import period_calendar
-from hexlane.operators.grid import METRIC_NAMES
+from hexlane.operators.grid import METRIC_NAMES, speed_metrics
 
 DAY_CELL = ("area", "date", "cell")
 
@@ -28,18 +28,11 @@ def day_speeds(indexed: DataFrame) -> DataFrame:
     return indexed.groupBy(*DAY_CELL, "sog").agg(F.count("*").alias("reports"))
 
 
-def _speed_metrics() -> list[Column]:
-    reports = F.sum("reports")
-    return [
-        reports.alias("pings"), F.percentile("sog", F.lit(0.5), F.col("reports")).alias("median_sog"),
-        (F.sum(F.col("sog") * F.col("reports")) / reports).alias("avg_sog")]
-
-
 def grid_of_periods(vessels: DataFrame, speeds: DataFrame, periods: DataFrame) -> DataFrame:
     """The grid of each period, with the rows and columns that counting its reports would give."""
     days, key = period_calendar(periods), ["area", "period", "cell"]
     seen = vessels.join(days, "date").groupBy(*key).agg(F.count_distinct("mmsi").alias("vessels"))
-    merged = speeds.join(days, "date").groupBy(*key).agg(*_speed_metrics())
+    merged = speeds.join(days, "date").groupBy(*key).agg(*speed_metrics())
     return seen.join(merged, key).select(*key, cell_hex(F.col("cell")).alias("cell_hex"), *METRIC_NAMES)
 
 
@@ -57,4 +50,4 @@ def rolling_grid(vessels: DataFrame, speeds: DataFrame, dates: DataFrame, days:
     on_days = lambda df, to: df.withColumn("date", F.explode(F.sequence("date", to))).join(wanted, "date", "left_semi")
     seen = on_days(spans, F.col("until")).groupBy(*key).agg(F.count("*").alias("vessels"))
     merged = on_days(speeds, F.date_add("date", days - 1)).groupBy(*key, "sog").agg(F.sum("reports").alias("reports"))
-    return seen.join(merged.groupBy(*key).agg(*_speed_metrics()), key).select(*key, *METRIC_NAMES)
+    return seen.join(merged.groupBy(*key).agg(*speed_metrics()), key).select(*key, *METRIC_NAMES)

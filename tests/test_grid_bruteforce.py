@@ -12,6 +12,7 @@ import pytest
 
 from hexlane.functions import h3core
 from hexlane.operators import reference_sql as R
+from hexlane.operators.grid import grid_by
 from hexlane.plans import catalog
 
 from conftest import assert_same_rows, duck
@@ -115,3 +116,16 @@ def test_grid_laws(spark, sf001):
     c = types.groupBy("area", "period").sum("pings").toPandas().set_index(["area", "period"]).sort_index()
     assert a.equals(b) and a.equals(c)
     assert cells.where("vessels < 1 OR vessels > pings").count() == 0
+
+
+def test_medians_keep_no_speeds_per_vessel(spark, capsys):
+    reports = spark.createDataFrame([], "area string, period string, cell long, mmsi long, sog double")
+    grid_by(reports, "area", "period", "cell").explain()
+    medians = [line for line in capsys.readouterr().out.splitlines() if "percentile(" in line]
+    assert medians and not [line for line in medians if "mmsi#" in line]
+
+
+def test_grid_by_counts_null_groups_and_unknown_speeds(spark):
+    rows = [(None, 1, 2.0), (None, 1, 4.0), (None, 2, None), (3, None, None), (3, 7, 5.0), (4, 7, None)]
+    found = grid_by(spark.createDataFrame(rows, "hour long, mmsi long, sog double"), "hour").collect()
+    assert {tuple(r) for r in found} == {(None, 2, 3, 3.0, 3.0), (3, 1, 2, 5.0, 5.0), (4, 1, 1, None, None)}

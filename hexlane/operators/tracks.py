@@ -29,25 +29,32 @@ def merge_runs(pieces: DataFrame, place: str) -> DataFrame:
     go on in another one, so only these meet in one task per vessel. A station that
     sends a large share of all reports is thus spread over its days.
     """
+    return _across_days(_day_runs(pieces, place), place)
+
+
+def _day_runs(pieces: DataFrame, place: str) -> DataFrame:
+    """The runs of each day, and whether each is an ``edge``: the day's first or last one."""
     day = [*TRACK_KEY, "day"]
     by_time = Window.partitionBy(*day).orderBy("first")
     moved = ~F.col(place).eqNullSafe(F.lag(place).over(by_time))
-    runs = spread(pieces.withColumn("day", F.to_date("first")), 4, *day).withColumn("moved", moved.cast("int"))
+    outermost = F.lag("first").over(by_time).isNull() | F.lead("first").over(by_time).isNull()
+    runs = spread(pieces.withColumn("day", F.to_date("first")), 4, *day).withColumns({"moved": moved.cast("int"), "edge": outermost})
     runs = runs.withColumn("run", F.sum("moved").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = _joined(runs, [*day, "run", place])
-    whole_day = Window.partitionBy(*day)
-    runs = runs.withColumn("edge", F.col("run").isin(F.min("run").over(whole_day), F.max("run").over(whole_day)))
+    return _joined(runs, [*day, "run", place], F.max("edge").alias("edge"))
+
 
-    across = Window.partitionBy(*TRACK_KEY).orderBy("first")
+def _across_days(runs: DataFrame, place: str) -> DataFrame:
+    """Join the runs that go on from one day to the next; those inside a day stay apart from the rest of the track."""
+    inside = F.when(~F.col("edge"), F.col("day"))
+    across = Window.partitionBy(*TRACK_KEY, "inside").orderBy("first")
     goes_on = F.col(place).eqNullSafe(F.lag(place).over(across)) & (F.col("day") != F.lag("day").over(across))
-    edges = runs.where("edge").withColumn("begins", F.coalesce(~goes_on, F.lit(True)).cast("int"))
-    edges = edges.withColumn("chain", F.sum("begins").over(across.rowsBetween(Window.unboundedPreceding, 0)))
-    columns = [*TRACK_KEY, place, "first", "last", "times"]
-    return runs.where("NOT edge").select(*columns).unionByName(_joined(edges, [*TRACK_KEY, "chain", place]).select(*columns))
+    chains = runs.withColumn("inside", inside).withColumn("begins", F.coalesce(~goes_on, F.lit(True)).cast("int"))
+    chains = chains.withColumn("chain", F.sum("begins").over(across.rowsBetween(Window.unboundedPreceding, 0)))
+    return _joined(chains, [*TRACK_KEY, "inside", "chain", place]).select(*TRACK_KEY, place, "first", "last", "times")
 
 
-def _joined(pieces: DataFrame, by: list[str]) -> DataFrame:
-    return pieces.groupBy(*by).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("times").alias("times"))
+def _joined(pieces: DataFrame, by: list[str], *more: Column) -> DataFrame:
+    return pieces.groupBy(*by).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("times").alias("times"), *more)
 
 
 def cell_passages(points: DataFrame) -> DataFrame:
@@ -59,11 +66,12 @@ def cell_passages(points: DataFrame) -> DataFrame:
 def vessel_dwell(points: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per visit of a vessel to a zone, from its first to its last report there.
 
-    ``zones`` gives each cell's ``zone_id`` per area and period. Cells are run together
-    before they meet their zones, so that a ship at anchor joins as a few rows.
+    ``zones`` gives each cell's ``zone_id`` per area and period. Times outside all zones
+    end visits; once the runs of a day are known, only those at its edges still can.
     """
-    stays = merge_runs(points, "cell").join(zones.select("area", "period", "cell", "zone_id"), ["area", "period", "cell"], "left")
-    visits = merge_runs(stays.drop("cell"), "zone_id").where("zone_id IS NOT NULL")
+    zoned = points.join(zones.select("area", "period", "cell", "zone_id"), ["area", "period", "cell"], "left").drop("cell")
+    runs = _day_runs(zoned, "zone_id").where("edge OR zone_id IS NOT NULL")
+    visits = _across_days(runs, "zone_id").where("zone_id IS NOT NULL")
     return visits.select(
         "area", "period", "zone_id", "mmsi", F.col("first").alias("arrived_at"), F.col("last").alias("left_at"),
         ((F.col("last") - F.col("first")).cast("decimal(20,6)").cast("double")).alias("dwell_seconds"), F.col("times").alias("report_times"))

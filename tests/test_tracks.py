@@ -123,3 +123,11 @@ def test_tracks_keep_their_number_of_tasks(spark, capsys):
     points = spark.createDataFrame([], "area string, period string, mmsi long, cell long, first timestamp_ntz, last timestamp_ntz, times long")
     trk.merge_runs(points, "cell").explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_each_track_is_sorted_once_per_step(spark, capsys):
+    """Runs inside a day and runs at its edges come from the same pass over the points."""
+    points = spark.createDataFrame([], "area string, period string, mmsi long, cell long, first timestamp_ntz, last timestamp_ntz, times long")
+    zones = spark.createDataFrame([], "area string, period string, cell long, zone_id long")
+    trk.vessel_dwell(points, zones).explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 1

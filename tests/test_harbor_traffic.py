@@ -110,3 +110,10 @@ def test_voyages(spark, sf0001):
     for key, legs in expected.items():
         assert (found[key].voyages, found[key].vessels) == (len(legs), len({m for m, _ in legs}))
         assert found[key].median_hours == pytest.approx(median(h for _, h in legs))
+
+
+def test_voyages_find_zones_without_moving_tracks(spark, sf0001, capsys):
+    """Zones are few, so every task can hold them; a track's points stay where they are."""
+    catalog.zone_voyages(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

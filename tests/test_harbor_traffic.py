@@ -112,6 +112,18 @@ def test_voyages(spark, sf0001):
         assert found[key].median_hours == pytest.approx(median(h for _, h in legs))
 
 
+def test_visits_stage_only_what_they_read(spark, sf0001, monkeypatch):
+    staged, stage = {}, catalog.stage
+
+    def watched(df, name):
+        staged[name] = df.columns
+        return stage(df, name)
+
+    monkeypatch.setattr(catalog, "stage", watched)
+    catalog.anchorage_occupancy(spark, sf0001)
+    assert staged["indexed-reports"] == ["area", "date", "cell", "mmsi", "base_date_time", "sog", "vessel_type"]
+
+
 def test_voyages_find_zones_without_moving_tracks(spark, sf0001, capsys):
     """Zones are few, so every task can hold them; a track's points stay where they are."""
     catalog.zone_voyages(spark, sf0001).explain()

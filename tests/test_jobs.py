@@ -164,3 +164,18 @@ def test_registry_lists_every_file_by_path(spark, sf0001, layout):
     jobs.write_registry(t, layout)
     lines = sorted(r.value for r in spark.read.text(layout.registry).collect())
     assert lines == sorted(f"{r.file_path} {hashlib.sha256(r.content).hexdigest()}" for r in t.landing_files.collect())
+
+
+def test_only_periods_to_be_done_are_gridded(spark, sf0001, layout, monkeypatch):
+    """Days shared with another period don't have its grid computed, which would be thrown away."""
+    t, seen, grids_of = Tables(spark, sf0001), [], jobs.grids_of
+
+    def watched(reports, tables):
+        seen.extend(r["period"] for r in tables.study_periods.collect())
+        return grids_of(reports, tables)
+
+    monkeypatch.setattr(jobs, "grids_of", watched)
+    jobs.ingest(spark, t, layout, on_unknown="skip")
+    jobs.grid(spark, t, layout, periods=["apr_2025"])
+    assert seen == ["apr_2025"]
+    assert {r["period"] for r in jobs.read_grid(spark, layout, "cells").select("period").distinct().collect()} == {"apr_2025"}
